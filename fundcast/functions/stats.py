@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundcast.kernels import distributions as D
 
@@ -19,17 +20,17 @@ def _to_series(values, index) -> pd.Series:
     return out.where(out.notna(), None)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _t_two_sided(t: pd.Series, df: pd.Series) -> pd.Series:
     return _to_series(D.student_t_two_sided_v(t.astype("float64").to_numpy(), df.astype("float64").to_numpy()), t.index)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chi2_sf(q: pd.Series, k: pd.Series) -> pd.Series:
     return _to_series(D.chi2_sf_v(q.astype("float64").to_numpy(), k.astype("float64").to_numpy()), q.index)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _normal_cdf(z: pd.Series) -> pd.Series:
     return _to_series(D.normal_cdf_v(z.astype("float64").to_numpy()), z.index)
 
