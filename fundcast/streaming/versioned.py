@@ -1,0 +1,86 @@
+"""A keyed table kept current by batch upserts, with a commit log and a merge ledger.
+
+Each merge writes a complete new snapshot (``v<version>/data``) and the
+cumulative ledger of merged batch members (``v<version>/ledger``), then
+appends one commit record to ``_commits``.  Readers use the latest committed
+version only, so a stop between the snapshot write and the commit leaves the
+last good version in place, and rerunning the merge rewrites the
+uncommitted folder.  Batch members already in the ledger are skipped, which
+makes re-merging a batch a no-op.
+
+All I/O goes through Spark's readers and writers, so the root can live on
+any shared filesystem the cluster uses.  Each commit rewrites the whole
+snapshot; the table is keyed by (series, date) and bounded by the calendar,
+not by the volume of raw input.  A table format with native MERGE would
+replace the full rewrite where one is available.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("members", T.LongType()),
+])
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, ledger_schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.ledger_schema = ledger_schema
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+
+    def latest_version(self) -> int:
+        commits = self._commits()
+        if commits is None:
+            return 0
+        row = commits.agg(F.max("version").alias("v")).first()
+        return int(row["v"]) if row and row["v"] is not None else 0
+
+    def _path(self, version: int, part: str) -> str:
+        return f"{self.root}/v{version:08d}/{part}"
+
+    def read(self) -> DataFrame:
+        v = self.latest_version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(v, "data"))
+
+    def ledger(self) -> DataFrame:
+        v = self.latest_version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.ledger_schema)
+        return self.spark.read.schema(self.ledger_schema).parquet(self._path(v, "ledger"))
+
+    def merge(self, batch_name: str, members: DataFrame, merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Merge one batch; ``members`` are the batch's ledger rows.
+
+        ``merge_fn(current, pending_members)`` returns the new snapshot.
+        Returns False (and writes nothing) when every member is already merged.
+        """
+        key_cols = [f.name for f in self.ledger_schema.fields]
+        pending = members.select(*key_cols).distinct().join(self.ledger(), key_cols, "left_anti")
+        n = pending.count()
+        if n == 0:
+            return False
+        version = self.latest_version() + 1
+        merged = merge_fn(self.read(), pending)
+        merged.write.mode("overwrite").parquet(self._path(version, "data"))
+        self.ledger().unionByName(pending).write.mode("overwrite").parquet(self._path(version, "ledger"))
+        self.spark.createDataFrame([(version, batch_name, n)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+            f"{self.root}/_commits")
+        return True
