@@ -1,18 +1,21 @@
 """A keyed table kept current by batch upserts, with a commit log and a merge ledger.
 
-Each merge writes a complete new snapshot (``v<version>/data``) and the
-cumulative ledger of merged batch members (``v<version>/ledger``), then
-appends one commit record to ``_commits``.  Readers use the latest committed
-version only, so a stop between the snapshot write and the commit leaves the
-last good version in place, and rerunning the merge rewrites the
-uncommitted folder.  Batch members already in the ledger are skipped, which
-makes re-merging a batch a no-op.
-
-All I/O goes through Spark's readers and writers, so the root can live on
-any shared filesystem the cluster uses.  Each commit rewrites the whole
-snapshot; the table is keyed by (series, date) and bounded by the calendar,
-not by the volume of raw input.  A table format with native MERGE would
-replace the full rewrite where one is available.
+Layout under ``root`` (every file is written by Spark, so ``root`` can be any
+shared filesystem the cluster uses):
+
+* ``v<version>/data/bucket=<b>/`` - the rows of hash bucket ``b`` as of that
+  version.  A merge rewrites only the buckets its batch touches.
+* ``v<version>/manifest`` - for every bucket, the version folder holding its
+  current rows (a table of at most ``buckets`` rows).
+* ``v<version>/ledger`` - the batch members (fetch ids, batch names, ...)
+  merged by that version.
+* ``_commits`` - one JSON record per committed version.
+
+Readers see the latest committed version only.  A stop between the data write
+and the commit leaves the previous version in place; rerunning the merge
+rewrites the uncommitted folder.  Members already in a committed ledger are
+skipped, so merging a batch again is a no-op, and a restarted job resumes
+with the batches it has not committed yet.
 """
 
 from __future__ import annotations
@@ -29,14 +32,27 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("batch", T.StringType()),
     T.StructField("members", T.LongType()),
 ])
+MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, ledger_schema: T.StructType):
+    """Keyed Parquet table with bucket-level copy-on-write merges.
+
+    ``keys`` are the table's key columns; rows are spread over ``buckets``
+    hash buckets of the keys, so one merge rewrites the touched buckets
+    rather than the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
+                 ledger_schema: T.StructType, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keys = keys
         self.ledger_schema = ledger_schema
+        self.buckets = buckets
+
+    # ------------------------------------------------------------------ reading
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -54,33 +70,70 @@ class VersionedTable:
     def _path(self, version: int, part: str) -> str:
         return f"{self.root}/v{version:08d}/{part}"
 
-    def read(self) -> DataFrame:
-        v = self.latest_version()
-        if v == 0:
+    def _manifest(self, version: int) -> dict[int, int]:
+        if version == 0:
+            return {}
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._path(version, "manifest")).collect()
+        return {int(r["bucket"]): int(r["version"]) for r in rows}
+
+    def _read_buckets(self, manifest: dict[int, int], buckets: set[int] | None = None) -> DataFrame:
+        paths = [f"{self._path(v, 'data')}/bucket={b}" for b, v in sorted(manifest.items())
+                 if buckets is None or b in buckets]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(v, "data"))
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The table as of the latest committed version."""
+        return self._read_buckets(self._manifest(self.latest_version()))
 
     def ledger(self) -> DataFrame:
+        """Every batch member merged by a committed version."""
         v = self.latest_version()
+        cols = [f.name for f in self.ledger_schema.fields]
         if v == 0:
             return self.spark.createDataFrame([], self.ledger_schema)
-        return self.spark.read.schema(self.ledger_schema).parquet(self._path(v, "ledger"))
+        schema = T.StructType([*self.ledger_schema.fields, T.StructField("version", T.LongType())])
+        led = self.spark.read.schema(schema).parquet(f"{self.root}/v*/ledger")
+        return led.filter(F.col("version") <= v).select(*cols)
+
+    # ------------------------------------------------------------------ writing
 
-    def merge(self, batch_name: str, members: DataFrame, merge_fn: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
-        """Merge one batch; ``members`` are the batch's ledger rows.
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-        ``merge_fn(current, pending_members)`` returns the new snapshot.
-        Returns False (and writes nothing) when every member is already merged.
+    def merge(self, batch_name: str, members: DataFrame, rows: DataFrame,
+              combine: Callable[[DataFrame], DataFrame]) -> bool:
+        """Merge one batch.
+
+        ``members`` are the batch's ledger rows and ``rows`` its candidate
+        table rows, each carrying the ledger columns so rows of members
+        already merged can be dropped.  ``combine`` reduces stored plus new
+        rows to one row per key.  Returns False, writing nothing, when every
+        member is already merged.
         """
-        key_cols = [f.name for f in self.ledger_schema.fields]
-        pending = members.select(*key_cols).distinct().join(self.ledger(), key_cols, "left_anti")
+        member_cols = [f.name for f in self.ledger_schema.fields]
+        pending = members.select(*member_cols).distinct().join(self.ledger(), member_cols, "left_anti")
+        version = self.latest_version() + 1
+        ledger_path = self._path(version, "ledger")
+        pending.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").parquet(ledger_path)
+        pending = self.spark.read.parquet(ledger_path).drop("version")
         n = pending.count()
         if n == 0:
             return False
-        version = self.latest_version() + 1
-        merged = merge_fn(self.read(), pending)
-        merged.write.mode("overwrite").parquet(self._path(version, "data"))
-        self.ledger().unionByName(pending).write.mode("overwrite").parquet(self._path(version, "ledger"))
+        cols = [f.name for f in self.schema.fields]
+        new = rows.join(pending, member_cols, "left_semi").select(*cols).withColumn("bucket", self._bucket())
+        staged_path = self._path(version, "incoming")
+        new.write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
+        staged = self.spark.read.parquet(staged_path)
+        touched = {int(r["bucket"]) for r in staged.select("bucket").distinct().collect()}
+        manifest = self._manifest(version - 1)
+        current = self._read_buckets(manifest, touched)
+        merged = combine(current.unionByName(staged.drop("bucket"))).select(*cols).withColumn("bucket", self._bucket())
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self._path(version, "data"))
+        manifest.update({b: version for b in touched})
+        self.spark.createDataFrame(sorted(manifest.items()), MANIFEST_SCHEMA).coalesce(1).write.mode(
+            "overwrite").parquet(self._path(version, "manifest"))
         self.spark.createDataFrame([(version, batch_name, n)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.root}/_commits")
         return True
