@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from fundcast.kernels import arima as K
 from fundcast.kernels.distributions import chi2_sf
+from fundcast.operators.windows import spread_by_key
 
 FIT_FIELDS = [
     ("status", T.StringType()), ("d", T.IntegerType()), ("trend", T.StringType()), ("n_model", T.LongType()),
@@ -69,7 +70,7 @@ def fit_regression_ar1(train: DataFrame, keys: list[str], y: str, xs: list[str],
         return pd.DataFrame([row]).reindex(columns=names)
 
     cols = [*keys, ts, y, *xs, "d", "trend"]
-    return train.select(*cols).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(train.select(*cols), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def parameter_table(fits: DataFrame, keys: list[str], xs: list[str]) -> DataFrame:
@@ -129,7 +130,7 @@ def fit_summary(train: DataFrame, keys: list[str], y: str, xs: list[str], ts: st
         return pd.DataFrame([row]).reindex(columns=names)
 
     cols = [*keys, ts, y, *xs, "d", "trend"]
-    return train.select(*cols).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(train.select(*cols), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def forecast_regression_ar1(fits: DataFrame, history: DataFrame, future: DataFrame, keys: list[str], y: str,
@@ -169,7 +170,7 @@ def forecast_regression_ar1(fits: DataFrame, history: DataFrame, future: DataFra
         out["mean_se"] = se
         return out.reindex(columns=names)
 
-    return rows.groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(rows, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def auto_arima_forecasts(series: DataFrame, keys: list[str], horizon: int, ts: str = "period_date",
@@ -197,4 +198,4 @@ def auto_arima_forecasts(series: DataFrame, keys: list[str], horizon: int, ts: s
         return out.reindex(columns=names)
 
     src = series.filter(F.col(value).isNotNull()).select(*keys, ts, value)
-    return src.groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(src, keys).groupBy(*keys).applyInPandas(run, schema)

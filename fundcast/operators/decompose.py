@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundcast.kernels.stl import stl
+from fundcast.operators.windows import spread_by_key
 
 MIN_PERIODS = 2
 
@@ -54,7 +55,7 @@ def stl_decompose(df: DataFrame, keys: list[str], ts: str = "period_date", value
             pdf["status"] = "too_short"
         return pdf[[f.name for f in schema.fields]]
 
-    return src.groupBy(*keys).applyInPandas(decompose, schema)
+    return spread_by_key(src, keys).groupBy(*keys).applyInPandas(decompose, schema)
 
 
 def stl_impute(filled: DataFrame, keys: list[str], ts: str = "period_date", **stl_args) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from fundcast.functions.stats import chi2_upper_p, t_two_sided_p
 from fundcast.kernels import unitroot as U
+from fundcast.operators.windows import spread_by_key
 
 Z95 = 1.96
 
@@ -32,7 +33,7 @@ def _grouped(df: DataFrame, keys: list[str], ts: str, value: str, fn, out_fields
         return pd.DataFrame([row])[names]
 
     src = df.filter(F.col(value).isNotNull()).select(*keys, ts, value)
-    return src.groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(src, keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def adf_test(df: DataFrame, keys: list[str], ts: str = "period_date", value: str = "value") -> DataFrame:

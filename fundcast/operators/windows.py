@@ -95,3 +95,19 @@ def head_tail(df: DataFrame, keys: list[str], ts: str, n: int = 5) -> DataFrame:
     numbered = df.withColumns({"sno": (F.row_number().over(w) - 1).cast("bigint"), "_n": total})
     kept = numbered.filter((F.col("sno") < n) | (F.col("sno") >= F.col("_n") - n))
     return kept.withColumn("position", F.when(F.col("sno") < n, F.lit("head")).otherwise(F.lit("tail"))).drop("_n")
+
+
+def spread_by_key(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """Range-partition rows by series key ahead of a per-series pandas kernel.
+
+    A panel is small in bytes but costly in CPU per series.  Adaptive query
+    execution sizes shuffle partitions by bytes, so it would merge the whole
+    panel into one task and run every series' kernel one after another.  An
+    explicit partition count (the session's shuffle partitions by default) is
+    kept as asked, so the series stay spread over all cores.  Range
+    partitioning on the keys also satisfies the grouped operator that
+    follows (no second shuffle), and unlike a hash partitioning identical to
+    an upstream one it is not dropped as redundant.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(k) for k in keys])

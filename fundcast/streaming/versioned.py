@@ -22,7 +22,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,19 +50,13 @@ class VersionedTable:
         self.keys = keys
         self.ledger_schema = ledger_schema
         self.buckets = buckets
+        # An empty append creates the commit log, so a new table reads as version 0.
+        spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(f"{self.root}/_commits")
 
     # ------------------------------------------------------------------ reading
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-
     def latest_version(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return 0
+        commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
         row = commits.agg(F.max("version").alias("v")).first()
         return int(row["v"]) if row and row["v"] is not None else 0
 
