@@ -118,7 +118,8 @@ class VersionedTable:
         new = rows.join(pending, member_cols, "left_semi").select(*cols).withColumn("bucket", self._bucket())
         staged_path = self._path(version, "incoming")
         new.write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
+        staged_schema = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
+        staged = self.spark.read.schema(staged_schema).parquet(staged_path)
         touched = {int(r["bucket"]) for r in staged.select("bucket").distinct().collect()}
         manifest = self._manifest(version - 1)
         current = self._read_buckets(manifest, touched)
