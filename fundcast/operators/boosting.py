@@ -32,7 +32,7 @@ class BoostParams:
     max_bins: int = 256
     max_rounds: int = 10_000
     patience: int = 50
-    first_chunk: int = 64
+    first_chunk: int = 51
     seed: int = 42
 
 
