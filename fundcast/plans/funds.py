@@ -30,7 +30,7 @@ from fundcast.operators.relational import latest_by, one_row_per_key
 from fundcast.operators.windows import serial_number, series_window
 from fundcast.runtime import run_dir, table_path, write_table
 from fundcast.sources import nav_payloads as P
-from fundcast.sources.tables import read_table
+from fundcast.sources.tables import read_fetches, read_table
 
 BASE_URL = "https://navfeed.example.org/mf"
 
@@ -220,7 +220,7 @@ def index_correlation(returns: DataFrame, index_returns: DataFrame, min_pairs: i
 
 def _inputs(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "scheme_catalog"), read_table(spark, data_dir, "broker_funds"),
-            read_table(spark, data_dir, "nav_fetches"))
+            read_fetches(spark, data_dir))
 
 
 def _master_and_rows(spark: SparkSession, data_dir: str):
@@ -265,11 +265,11 @@ def validate_fund_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_nav_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.flatten_nav_payloads(read_table(spark, data_dir, "nav_fetches"))
+    return P.flatten_nav_payloads(read_fetches(spark, data_dir))
 
 
 def nav_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    errors = P.classify_fetch_errors(read_table(spark, data_dir, "nav_fetches"))
+    errors = P.classify_fetch_errors(read_fetches(spark, data_dir))
     return write_table(errors, table_path(run_dir(spark, "nav_fetch_errors"), "fetch_errors"))
 
 
