@@ -80,9 +80,9 @@ class VersionedTable:
         """The table as of the latest committed version."""
         return self._read_buckets(self._manifest(self.latest_version()))
 
-    def ledger(self) -> DataFrame:
-        """Every batch member merged by a committed version."""
-        v = self.latest_version()
+    def ledger(self, version: int | None = None) -> DataFrame:
+        """Every batch member merged by a committed version (up to ``version`` when given)."""
+        v = self.latest_version() if version is None else version
         cols = [f.name for f in self.ledger_schema.fields]
         if v == 0:
             return self.spark.createDataFrame([], self.ledger_schema)
@@ -106,8 +106,8 @@ class VersionedTable:
         member is already merged.
         """
         member_cols = [f.name for f in self.ledger_schema.fields]
-        pending = members.select(*member_cols).distinct().join(self.ledger(), member_cols, "left_anti")
         version = self.latest_version() + 1
+        pending = members.select(*member_cols).distinct().join(self.ledger(version - 1), member_cols, "left_anti")
         ledger_path = self._path(version, "ledger")
         pending.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").parquet(ledger_path)
         pending = self.spark.read.parquet(ledger_path).drop("version")
