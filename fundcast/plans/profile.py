@@ -1,10 +1,9 @@
 """Profile the input tables: per column its type, row count, NULL count and distinct count.
 
-Each table is profiled by one aggregation over a single scan (all columns'
-NULL and exact distinct counts together; Catalyst expands the distinct
-counts into one shuffle keyed by column and value, so no column's values are
-gathered in one task), then unpivoted to one row per column.  The seven
-per-table plans are unioned into one result.
+Each column is profiled by its own small aggregation that reads only that
+column from the scan (exact distinct counts combine map-side, keyed by the
+column's values), and the per-column rows of the seven tables are unioned
+into one result.
 """
 
 from __future__ import annotations
@@ -12,33 +11,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fundcast.operators.aggregates import profile_table
 from fundcast.sources.tables import table_location
 
 INPUT_TABLES = ["scheme_catalog", "broker_funds", "nav_fetches", "instrument_master", "price_candles",
                 "commodity_prices", "macro_observations"]
 
 
-def profile_table(df: DataFrame, name: str) -> DataFrame:
-    """One row per top-level column of ``df``: table_name, column_name, data_type, rows, nulls, distinct_values."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.sum(F.when(c.isNull(), 1).otherwise(0)).cast("long").alias(f"_n{i}"))
-        aggs.append(F.count_distinct(c).alias(f"_d{i}"))
-    row = df.agg(*aggs)
-    cells = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.coalesce(F.col(f"_n{i}"), F.lit(0).cast("long")).alias("nulls"),
-                 F.col(f"_d{i}").cast("long").alias("distinct_values"))
-        for i, f in enumerate(fields)
-    ])
-    return row.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"), F.explode(cells).alias("_c")).select(
-        "table_name", "_c.column_name", "_c.data_type", "rows", "_c.nulls", "_c.distinct_values")
-
-
 def profile_tables(spark: SparkSession, data_dir: str, tables: list[str] = INPUT_TABLES) -> DataFrame:
     """Profile of every input table, each read as stored (no declared schema), so types are as landed."""
     parts = [profile_table(spark.read.parquet(table_location(data_dir, t)), t) for t in tables]
