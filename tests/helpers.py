@@ -26,7 +26,7 @@ def duckdb_query(data_dir: str, sql: str) -> pd.DataFrame:
 
 def norm(v):
     """A comparable scalar: NULL-likes to None, numpy scalars to Python, times to naive UTC Timestamps."""
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
@@ -36,8 +36,6 @@ def norm(v):
         return norm(v.item())
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT or v is pd.NA:
-        return None
     return v
 
 
