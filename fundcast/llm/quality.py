@@ -73,7 +73,8 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform(F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0))),
                     lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))).alias("hashes"))
-    return _count_repeats(windows).select(id_col, *MEASUREMENTS)
+    # One-row explosion: the optimizer moves filters on a measurement below plain projections, repeating those for it.
+    return _count_repeats(windows).select(id_col, F.explode(F.array(F.struct(*MEASUREMENTS))).alias("m")).select(id_col, "m.*")
 
 
 def _count_repeats(windows: DataFrame) -> DataFrame:
