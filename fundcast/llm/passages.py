@@ -74,7 +74,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Passages that occur earlier in the corpus: one row per document and run of chunks seen before.
 
     ``first_word`` and ``end_word`` (exclusive) bound the run.  ``kept_id`` is
-    the document with the smallest id that holds its first chunk; that
+    the smallest id of a document that holds a chunk of it first; that
     occurrence is not listed.  Chunks end inside a passage, so a run is up to
     some twenty words shorter than the text it shares; runs under ``min_words``
     are left alone.  NULL and blank texts have no passages; rows without an id
@@ -83,12 +83,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     chunks = write_table(ids.mapInArrow(_chunk, "id long, digests array<long>, firsts array<int>, n_words int"),
                          run_dir(docs.sparkSession, "chunks"))
-    each = chunks.select("id", F.posexplode("digests").alias("chunk", "digest"))
-    repeated = each.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "chunk")).alias("kept")).where("n > 1")
-    again = each.join(repeated, "digest").where(F.struct("id", "chunk") != F.col("kept")).select("id", "chunk", F.col("kept.id").alias("kept_id"))
+    # Place in the corpus as one number: unlike a struct, its minimum is a hash aggregate.
+    place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("chunk")
+    each = chunks.select("id", F.posexplode("digests").alias("chunk", "digest")).withColumn("place", place)
+    repeated = write_table(
+        each.groupBy("digest").agg(F.count("*").alias("n"), F.min("place").alias("kept"), F.min("id").alias("kept_id"))
+        .where("n > 1").drop("n"), run_dir(docs.sparkSession, "repeated-chunks"))
+    again = each.join(repeated, "digest").where("place != kept").select("id", "chunk", "kept_id")
     in_text = Window.partitionBy("id").orderBy("chunk")
     runs = again.withColumn("run", F.col("chunk") - F.row_number().over(in_text)).groupBy("id", "run").agg(
-        F.min("chunk").alias("first"), F.max("chunk").alias("last"), F.min_by("kept_id", "chunk").alias("kept_id"))
+        F.min("chunk").alias("first"), F.max("chunk").alias("last"), F.min("kept_id").alias("kept_id"))
     placed = runs.join(chunks.select("id", "firsts", "n_words"), "id").select(
         "id", "kept_id", F.get("firsts", "first").alias("first_word"),
         F.coalesce(F.get("firsts", F.col("last") + 1), "n_words").alias("end_word"))
