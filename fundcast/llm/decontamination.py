@@ -168,7 +168,7 @@ def find_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
 def hit_words(starts: Column, ends: Column) -> Column:
     """Words covered by disjoint spans."""
-    total = lambda a: F.aggregate(a, F.lit(0).cast("long"), lambda s, x: s + x)
+    total = lambda a: F.aggregate(a, F.lit(0).cast("long"), lambda s, x: s + x)
     return total(ends) - total(starts)
 
 

@@ -63,7 +63,7 @@ def canonical_lines(text: Column) -> Column:
     respelled = plain
     for variant, standard in SPELLINGS.items():
         respelled = F.regexp_replace(respelled, rf"\b{variant}\b", standard)
-    return F.filter(F.transform(F.split(F.when(varied, respelled).otherwise(plain), "\n"), F.trim), lambda x: x != "")
+    return F.filter(F.transform(F.split(F.when(varied, respelled).otherwise(plain), "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
 def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] = LICENSES) -> DataFrame:

@@ -47,7 +47,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_
                                     word_count(F.col(text_col)).alias("size")), f"{out}/sizes")
     targets = write_table(source_targets(sizes, mix), f"{out}/targets")
     order = F.xxhash64(F.lit(mix.seed), F.col(id_col))
-    same = lambda a, b: a["source"].eqNullSafe(b["source"])
+    same = lambda a, b: a["source"].eqNullSafe(b["source"])
     placed = sizes.join(targets, same(sizes, targets)).select(
         id_col, sizes["source"], "size", "source_size", "target", "source_blocks", "shards",
         F.pmod(order, "shards").alias("shard"), order.alias("place"))

@@ -189,7 +189,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     """``pages`` (``page_id``, ``url``, ``html``) as archive records; equal pages of 1000 bytes or more are stored once."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     marked = mark_revisits(pages.select("page_id", "url", payload.alias("payload")), "page_id", "payload")
-    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
+    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")))
     return marked.select(
         name("page_id").alias("record_id"), F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"),
         F.col("url").alias("target_uri"), F.when(F.col("refers_to").isNotNull(), name("refers_to")).alias("refers_to"),
