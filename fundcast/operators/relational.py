@@ -1,65 +1,11 @@
-"""Projections, filters, casts and joins over panels.
-
-Thin, declarative wrappers: each returns a lazy DataFrame so filters and
-column selections reach the Parquet scan through Catalyst.
-"""
+"""One row per key: any row, or the latest."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] | None = None,
-                    rename: Mapping[str, str] | None = None) -> DataFrame:
-    out = df.select(*keep) if keep is not None else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out
-
-
-def drop_all_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows where every listed column is NULL."""
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | F.col(c).isNotNull()
-    return df.filter(cond)
-
-
-def drop_any_null(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Drop rows where any listed column is NULL."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.filter(cond)
-
-
-def filter_symbol(df: DataFrame, col: str, symbols: Iterable[str]) -> DataFrame:
-    return df.filter(F.col(col).isin(list(symbols)))
-
-
-def filter_period(df: DataFrame, ts: str, lo=None, hi=None, inclusive: bool = True) -> DataFrame:
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & ((F.col(ts) >= F.lit(lo)) if inclusive else (F.col(ts) > F.lit(lo)))
-    if hi is not None:
-        cond = cond & ((F.col(ts) <= F.lit(hi)) if inclusive else (F.col(ts) < F.lit(hi)))
-    return df.filter(cond)
-
-
-def tag_constants(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """``try_cast`` each column; values that do not convert become NULL."""
-    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
-
-
 def one_row_per_key(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
     """Collapse duplicate keys to one deterministic row (the least struct of ``cols``).
 

@@ -30,7 +30,7 @@ from fundcast.operators.relational import latest_by, one_row_per_key
 from fundcast.operators.windows import serial_number, series_window
 from fundcast.runtime import run_dir, table_path, write_table
 from fundcast.sources import nav_payloads as P
-from fundcast.sources.tables import read_fetches, read_table
+from fundcast.sources.tables import read_table
 
 BASE_URL = "https://navfeed.example.org/mf"
 
@@ -220,7 +220,7 @@ def index_correlation(returns: DataFrame, index_returns: DataFrame, min_pairs: i
 
 def _inputs(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "scheme_catalog"), read_table(spark, data_dir, "broker_funds"),
-            read_fetches(spark, data_dir))
+            read_table(spark, data_dir, "nav_fetches"))
 
 
 def _master_and_rows(spark: SparkSession, data_dir: str):
@@ -236,8 +236,8 @@ def build_scheme_master(spark: SparkSession, data_dir: str) -> DataFrame:
 
     catalog, funds, _ = _inputs(spark, data_dir)
     stages = [Observation(f"stage_{i}") for i in range(3)]
-    c0 = catalog.observe(stages[0], F.count(F.lit(1)).alias("rows"))
-    joined = match_funds(c0, funds).observe(stages[1], F.count(F.lit(1)).alias("rows"))
+    listed = with_isin(catalog).observe(stages[0], F.count(F.lit(1)).alias("rows"))
+    joined = match_funds(listed, funds).observe(stages[1], F.count(F.lit(1)).alias("rows"))
     kept = joined.filter(F.col("f.amc").isNotNull() | F.col("f.name").isNotNull())
     master = kept.select(
         F.col("c.scheme_code").alias("scheme_code"), F.col("c.scheme_name").alias("scheme_name"),
@@ -248,7 +248,7 @@ def build_scheme_master(spark: SparkSession, data_dir: str) -> DataFrame:
     ).observe(stages[2], F.count(F.lit(1)).alias("rows"))
     out = run_dir(spark, "scheme_master")
     written = write_table(master, table_path(out, "scheme_master"))
-    counts = [("catalog", stages[0]), ("joined", stages[1]), ("master", stages[2])]
+    counts = [("with_isin", stages[0]), ("joined", stages[1]), ("master", stages[2])]
     spark.createDataFrame([(name, int(o.get["rows"])) for name, o in counts], "stage string, rows bigint").write.mode(
         "overwrite").parquet(table_path(out, "stage_counts"))
     return written
@@ -265,11 +265,11 @@ def validate_fund_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_nav_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.flatten_nav_payloads(read_fetches(spark, data_dir))
+    return P.flatten_nav_payloads(read_table(spark, data_dir, "nav_fetches"))
 
 
 def nav_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    errors = P.classify_fetch_errors(read_fetches(spark, data_dir))
+    errors = P.classify_fetch_errors(read_table(spark, data_dir, "nav_fetches"))
     return write_table(errors, table_path(run_dir(spark, "nav_fetch_errors"), "fetch_errors"))
 
 

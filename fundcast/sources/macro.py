@@ -37,7 +37,6 @@ def clean_panel(raw: DataFrame) -> DataFrame:
         "region_id", "series_key", parse_period("period").alias("period_date"),
         F.when(~F.isnan("value"), F.col("value")).alias("value"), "loaded_at",
     ).filter(F.col("period_date").isNotNull())
-    by_series = typed.repartition(*SERIES_KEYS)
     pick = F.max(F.struct("loaded_at", F.col("value").isNotNull().alias("_has"), "value")).alias("_w")
-    return by_series.groupBy("region_id", "series_key", "period_date").agg(pick).select(
+    return typed.groupBy("region_id", "series_key", "period_date").agg(pick).select(
         "region_id", "series_key", "period_date", F.col("_w.value").alias("value"), F.col("_w.loaded_at").alias("loaded_at"))

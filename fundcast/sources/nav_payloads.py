@@ -3,7 +3,9 @@
 A response body is JSON ``{"meta": {..., "scheme_code"}, "data": [{"date",
 "nav"}, ...], "status"}``.  Parsing uses ``from_json`` with a declared schema
 (JVM-side, per row, no shuffle): a malformed body yields NULL fields for that
-fetch only.  The parse runs once; ``stage_nav_rows`` emits the NAV rows and
+fetch only.  The parse runs once: rows are told apart by their position in the
+exploded response, which the optimizer cannot test before parsing, whereas a
+filter on the reason would parse the body again for itself.  ``stage_nav_rows`` emits the NAV rows and
 one classified row per failed fetch in the same pass, so the NAV table and
 the error table come from a single scan of the (large) bodies.
 """
@@ -59,28 +61,29 @@ def stage_nav_rows(fetches: DataFrame) -> DataFrame:
     """One pass over the bodies giving NAV rows (reason NULL) and failed fetches (reason set).
 
     Columns: fetch_id, requested_code, scheme_code, nav_date, nav, fetched_at,
-    http_status, error, reason.  A failed fetch contributes one row with NULL
-    NAV fields; a usable fetch contributes one row per ``data`` element.
+    http_status, error, reason, item_no.  A failed fetch contributes one row
+    with NULL NAV fields and item_no; a usable fetch contributes one row per
+    ``data`` element.
     """
     parsed = parse_fetches(fetches)
     items = F.when(F.col("reason").isNull(), F.col("p.data"))
     exploded = parsed.select(
         "fetch_id", F.col("scheme_code").alias("requested_code"),
-        F.when(F.col("reason").isNull(), F.col("p.meta.scheme_code")).alias("meta_code"),
-        "fetched_at", "http_status", "error", "reason", F.explode_outer(items).alias("item"),
+        F.col("p.meta.scheme_code").alias("meta_code"),
+        "fetched_at", "http_status", "error", "reason", F.posexplode_outer(items).alias("item_no", "item"),
     )
     return exploded.select(
         "fetch_id", "requested_code",
-        F.col("meta_code").alias("scheme_code"),
+        F.when(F.col("item_no").isNotNull(), F.col("meta_code")).alias("scheme_code"),
         F.try_to_date(F.col("item.date"), DAY_FIRST).alias("nav_date"),
         nav_value(F.col("item.nav")).alias("nav"),
-        "fetched_at", "http_status", "error", "reason",
+        "fetched_at", "http_status", "error", "reason", "item_no",
     )
 
 
 def nav_rows(staged: DataFrame) -> DataFrame:
     """The NAV rows of a staged table."""
-    return staged.filter(F.col("reason").isNull()).select(*FLAT_COLUMNS)
+    return staged.filter(F.col("item_no").isNotNull()).select(*FLAT_COLUMNS)
 
 
 def fetch_errors(staged: DataFrame) -> DataFrame:
@@ -104,12 +107,12 @@ def classify_fetch_errors(fetches: DataFrame) -> DataFrame:
 
 
 def latest_nav_per_fetch(fetches: DataFrame) -> DataFrame:
-    """Per usable fetch with at least one item: the greatest date with a NAV, and that NAV.
+    """Per usable fetch, without items too: the greatest date with a NAV, and that NAV.
 
     Row-local (higher-order array functions over the parsed items), so it can
     run on a stream before any stateful operator.
     """
-    parsed = parse_fetches(fetches).filter(F.col("reason").isNull())
+    parsed = parse_fetches(fetches).filter(F.col("reason").isNull() | (F.col("reason") == "empty"))
     items = F.transform(
         F.col("p.data"),
         lambda e: F.struct(F.try_to_date(e["date"], DAY_FIRST).alias("d"), nav_value(e["nav"]).alias("v")),

@@ -102,19 +102,12 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType, mult
     return spark.read.schema(schema).option("multiLine", multi_line).json(path)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
-
-    A single large file with one row group is read by one task, and
-    everything downstream of it (such as parsing big JSON bodies) would run
-    on one core.  Such a scan is redistributed round-robin over the default
-    parallelism; a scan of many files already spreads and is left as it is,
-    so the extra exchange only happens when the input is narrow.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One input table as a stream, whether it is one file or a folder of them.
 
-def read_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``nav_fetches``, spread over all cores when the landed files are few (see ``spread_narrow_scan``)."""
-    return spread_narrow_scan(read_table(spark, data_dir, "nav_fetches"))
+    The location is a pattern because a plain path of a stream must be a folder.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_location(data_dir, name).removesuffix(".parquet") + "{.parquet}")

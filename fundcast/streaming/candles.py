@@ -30,7 +30,7 @@ from fundcast.functions.dates import EXCHANGE_UTC_OFFSET_SECONDS, local_date
 from fundcast.operators.relational import latest_by
 from fundcast.runtime import run_dir
 from fundcast.sources.candles import BAR_COLUMNS, with_trade_date
-from fundcast.sources.tables import SCHEMAS, read_table
+from fundcast.sources.tables import read_table, stream_table
 from fundcast.streaming.changelog import ChangelogSink
 
 CLOSE_SCHEMA = T.StructType([
@@ -198,28 +198,20 @@ def minute_to_daily_stream(candles: DataFrame, lateness: str | None = None) -> D
         F.timestamp_micros("last_us").alias("last_ts"))
 
 
-def run_minute_bars_daily(spark: SparkSession, source: str, root: str, lateness: str | None = None,
-                          max_files_per_trigger: int | None = None, file_pattern: str | None = None) -> DataFrame:
-    """Process every candle file landed in the folder ``source`` so far, then return the daily bars.
+def run_minute_bars_daily(candles: DataFrame, root: str, lateness: str | None = None) -> DataFrame:
+    """Process what has landed in the stream ``candles`` so far, then return the daily bars.
 
-    Only files matching ``file_pattern`` are read when it is given.
     ``root`` holds the checkpoint and the changelog; rerunning with the same
     root resumes from the last committed micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS["price_candles"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
-    sink = ChangelogSink(spark, root, ["instrument_token", "trade_date"])
-    sink.run(minute_to_daily_stream(reader.parquet(source), lateness), "update")
+    sink = ChangelogSink(candles.sparkSession, root, ["instrument_token", "trade_date"])
+    sink.run(minute_to_daily_stream(candles, lateness), "update")
     return sink.read()
 
 
 def stream_minute_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars rolled up from the landed minute bars of ``price_candles`` read as a stream."""
-    return run_minute_bars_daily(spark, data_dir, run_dir(spark, "minute_bars_daily"),
-                                 file_pattern="price_candles.parquet")
+    return run_minute_bars_daily(stream_table(spark, data_dir, "price_candles"), run_dir(spark, "minute_bars_daily"))
 
 
 def candle_close_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pandas as pd
 from pyspark.sql import functions as F
 
 from fundcast.sources import nav_payloads as P
-from fundcast.sources.tables import SCHEMAS, read_table
-from fundcast.streaming.candles import run_minute_bars_daily
-from fundcast.streaming.nav import run_latest_nav
+from fundcast.sources.tables import SCHEMAS, read_table, stream_table
+from fundcast.streaming.candles import run_minute_bars_daily, stream_minute_bars_daily
+from fundcast.streaming.nav import run_latest_nav, stream_latest_nav
 
 from helpers import assert_same_rows
 
@@ -21,9 +22,22 @@ def _land(df, folder: str, name: str) -> None:
     spark.read.parquet(f"{folder}/_stage_{name}").coalesce(1).write.mode("append").parquet(folder)
 
 
-def _latest_nav_brute_force(fetches_pdf_rows: pd.DataFrame) -> pd.DataFrame:
-    rows = fetches_pdf_rows.dropna(subset=["scheme_code"])
-    counts = rows.groupby("scheme_code")["fetch_id"].nunique().rename("fetches")
+def _usable(fetches) -> pd.DataFrame:
+    """Usable fetches by the scheme that the body names, those without a NAV included."""
+    bodies = fetches.filter("http_status = 200").select("fetch_id", "body").toPandas()
+    named = []
+    for fetch, body in zip(bodies["fetch_id"], bodies["body"]):
+        try:
+            parsed = json.loads(body)
+            if isinstance(parsed["meta"]["scheme_code"], int) and isinstance(parsed["data"], list):
+                named.append((fetch, parsed["meta"]["scheme_code"]))
+        except (KeyError, TypeError, ValueError):
+            continue
+    return pd.DataFrame(named, columns=["fetch_id", "scheme_code"])
+
+
+def _latest_nav_brute_force(rows: pd.DataFrame, usable: pd.DataFrame) -> pd.DataFrame:
+    counts = usable.groupby("scheme_code")["fetch_id"].nunique().rename("fetches")
     dated = rows.dropna(subset=["nav_date", "nav"])
     best = dated.sort_values(["scheme_code", "nav_date", "fetched_at", "fetch_id"]).groupby("scheme_code").tail(1)
     out = best.set_index("scheme_code")[["nav_date", "nav", "fetched_at"]].join(counts, how="left")
@@ -33,16 +47,17 @@ def _latest_nav_brute_force(fetches_pdf_rows: pd.DataFrame) -> pd.DataFrame:
 
 def test_latest_nav_over_landings_and_restart(spark, scratch, small_dir):
     fetches = read_table(spark, small_dir, "nav_fetches")
-    landing, root = f"{scratch}/landing", f"{scratch}/latest"
+    landing, root = f"{scratch}/nav_fetches.parquet", f"{scratch}/latest"
+    stream = lambda: stream_table(spark, scratch, "nav_fetches", max_files_per_trigger=1)
     parts = [fetches.filter(F.pmod("fetch_id", F.lit(3)) == i) for i in range(3)]
     _land(parts[2], landing, "a")
-    run_latest_nav(spark, landing, root, max_files_per_trigger=1)
+    run_latest_nav(stream(), root)
     _land(parts[0], landing, "b")
     _land(parts[1], landing, "c")
     # Restart from the same checkpoint: only the two new files are read.
-    got = run_latest_nav(spark, landing, root, max_files_per_trigger=1).toPandas()
+    got = run_latest_nav(stream(), root).toPandas()
     flat = P.flatten_nav_payloads(fetches).toPandas()
-    assert_same_rows(got, _latest_nav_brute_force(flat), ["scheme_code"])
+    assert_same_rows(got, _latest_nav_brute_force(flat, _usable(fetches)), ["scheme_code"])
 
 
 def _minute(spark, rows):
@@ -63,14 +78,23 @@ def test_minute_bars_copies_nulls_and_late_bars(spark, scratch):
     # Late bars: an earlier minute of the same day, a copy from a later window, and a bar after midnight local time.
     second = [bar(t0 - m, rf2, None, 10.2, 9.0, 9.9, 5), bar(t0 + m, rf2, 10.6, 12.5, 10.1, 11.2, 7),
               bar(dt.datetime(2024, 5, 2, 18, 31), rf2, 20.0, 20.0, 20.0, 20.0, None)]
-    landing, root = f"{scratch}/bars", f"{scratch}/daily"
+    landing, root = f"{scratch}/price_candles.parquet", f"{scratch}/daily"
     _land(_minute(spark, first), landing, "a")
-    after_first = {(r.instrument_token, r.trade_date): r for r in run_minute_bars_daily(spark, landing, root).collect()}
+    after_first = {(r.instrument_token, r.trade_date): r for r in run_minute_bars_daily(stream_table(spark, scratch, "price_candles"), root).collect()}
     assert after_first[(9, dt.date(2024, 5, 2))].bars == 2
     _land(_minute(spark, second), landing, "b")
-    got = {r.trade_date: r for r in run_minute_bars_daily(spark, landing, root).collect()}
+    got = {r.trade_date: r for r in run_minute_bars_daily(stream_table(spark, scratch, "price_candles"), root).collect()}
     day = got[dt.date(2024, 5, 2)]
     assert (day.bars, day.open, day.high, day.low, day.close, day.volume) == (3, None, 12.5, 9.0, 11.2, 112)
     assert day.first_ts == t0 - m and day.last_ts == t0 + m
     nxt = got[dt.date(2024, 5, 3)]
     assert (nxt.bars, nxt.volume, nxt.open) == (1, 0, 20.0)
+
+
+def test_a_table_of_several_files_streams_like_one_file(spark, scratch, tiny_dir):
+    for job, table, key in ((stream_latest_nav, "nav_fetches", ["scheme_code"]),
+                            (stream_minute_bars_daily, "price_candles", ["instrument_token", "trade_date"])):
+        read_table(spark, tiny_dir, table).repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+        one, several = job(spark, tiny_dir).toPandas(), job(spark, scratch).toPandas()
+        assert len(one)
+        assert_same_rows(several, one, key)
