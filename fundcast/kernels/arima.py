@@ -64,9 +64,13 @@ def fit_ar1_errors(y: np.ndarray, X: np.ndarray, trend: bool) -> dict:
     def ssr(phi):
         return _profile(phi, y, X, t, trend)[0]
 
-    grid = np.linspace(-2.0, 2.0, 401)
-    values = np.array([ssr(p) for p in grid])
-    i = int(np.argmin(values))
+    reach = 2.0
+    while True:  # phi is unconstrained: widen the grid until its best value lies inside
+        grid = np.linspace(-reach, reach, 401)
+        i = int(np.argmin([ssr(p) for p in grid]))
+        if 0 < i < len(grid) - 1 or reach > 1e6:
+            break
+        reach *= 4.0
     lo, hi = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]
     phi = _golden(ssr, lo, hi)
     _, coef, rank, ncoef = _profile(phi, y, X, t, trend)

@@ -68,12 +68,13 @@ def acf_table(df: DataFrame, keys: list[str], ts: str = "period_date", value: st
     w = Window.partitionBy(*keys).orderBy(ts)
     part = Window.partitionBy(*keys)
     src = df.filter(F.col(value).isNotNull()).select(*keys, ts, F.col(value).alias("_x"))
-    centred = src.withColumns({"_d": F.col("_x") - F.avg("_x").over(part), "_n": F.count(F.lit(1)).over(part)})
+    centred = src.withColumns({"_d": F.col("_x") - F.avg("_x").over(part), "_n": F.count(F.lit(1)).over(part),
+                               "_flat": F.min("_x").over(part) == F.max("_x").over(part)})
     prods = F.array(*[F.col("_d") * F.lag("_d", k).over(w) for k in range(nlags + 1)])
-    long = centred.withColumn("_prods", prods).select(*keys, "_n", F.posexplode("_prods").alias("lag", "_p"))
-    sums = long.groupBy(*keys, "lag").agg(F.sum("_p").alias("_s"), F.first("_n").alias("_n"))
+    long = centred.withColumn("_prods", prods).select(*keys, "_n", "_flat", F.posexplode("_prods").alias("lag", "_p"))
+    sums = long.groupBy(*keys, "lag").agg(F.sum("_p").alias("_s"), F.first("_n").alias("_n"), F.first("_flat").alias("_flat"))
     denom = F.max(F.when(F.col("lag") == 0, F.col("_s"))).over(Window.partitionBy(*keys))
-    acf = sums.withColumn("acf", F.try_divide(F.col("_s"), F.nullif(denom, F.lit(0.0)))).filter(
+    acf = sums.withColumn("acf", F.when(~F.col("_flat"), F.try_divide(F.col("_s"), denom))).filter(
         F.col("lag") <= F.col("_n") - 1)
     lw = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.coalesce(F.sum(F.when(F.col("lag") >= 1, F.col("acf") * F.col("acf"))).over(lw), F.lit(0.0))
@@ -121,7 +122,7 @@ def pearson_screen(wide: DataFrame, keys: list[str], y: str, xs: list[str]) -> D
     r = F.when((F.col("n") >= 3) & (F.col("_sy") > 0) & (F.col("_sx") > 0),
                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_c") / (F.col("_sy") * F.col("_sx")))))
     with_r = agg.select(*keys, "regressor", "n", r.alias("r"))
-    t = F.col("r") * F.sqrt((F.col("n") - 2.0) / (F.lit(1.0) - F.col("r") * F.col("r")))
+    t = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2.0, F.lit(1.0) - F.col("r") * F.col("r")))
     p = F.when(F.abs(F.col("r")) >= 1.0, F.lit(0.0)).otherwise(t_two_sided_p(t, F.col("n") - 2.0))
     with_p = with_r.withColumn("p_value", F.when(F.col("r").isNotNull(), p))
     return with_p.withColumn("band", correlation_band(F.col("r"), F.col("p_value")))

@@ -56,7 +56,8 @@ class Study:
         return Pr.regularize_monthly(self.panel(), SERIES_KEYS)
 
     def imputed(self) -> DataFrame:
-        return self._once("imputed_panel", lambda: Dc.stl_impute(Pr.interpolate_time(self.regular(), SERIES_KEYS), SERIES_KEYS))
+        """The imputed target series; the regressors are used as they are."""
+        return self._once("imputed_target", lambda: M.imputed_target(Pr.interpolate_time(self.regular(), SERIES_KEYS)))
 
     def wide(self) -> DataFrame:
         return self._once("aligned_panel", lambda: M.wide_panel(self.imputed(), self.regular()))
@@ -68,7 +69,7 @@ class Study:
         return M.month_grid(self.panel(), self.cutoff, self.horizon)
 
     def target_verdict(self) -> DataFrame:
-        v = M.verdicts(self.imputed().filter(F.col("series_key") == TARGET))
+        v = M.verdicts(self.imputed())
         return v.select("region_id", "verdict", "d", "trend")
 
     # ---- ARIMAX

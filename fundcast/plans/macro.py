@@ -45,6 +45,11 @@ def imputed(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dc.stl_impute(filled(spark, data_dir), SERIES_KEYS)
 
 
+def imputed_target(filled_df: DataFrame) -> DataFrame:
+    """The imputed target series alone; the regressors are left out before they would be decomposed."""
+    return Dc.stl_impute(filled_df.filter(F.col("series_key") == TARGET), SERIES_KEYS)
+
+
 def components(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dc.stl_decompose(filled(spark, data_dir), SERIES_KEYS).drop()
 
@@ -65,7 +70,7 @@ def wide_panel(imputed_df: DataFrame, regular_df: DataFrame) -> DataFrame:
 
 
 def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide_panel(imputed(spark, data_dir), regular(spark, data_dir))
+    return wide_panel(imputed_target(filled(spark, data_dir)), regular(spark, data_dir))
 
 
 def date_split(wide: DataFrame, cutoff=CUTOFF) -> DataFrame:
@@ -95,7 +100,7 @@ def naive_regressors(regular_df: DataFrame, grid: DataFrame, cutoff=CUTOFF) -> D
 def naive_errors(wide_split: DataFrame) -> DataFrame:
     """RMSE and MAE of repeating the last training target over each region's test months."""
     last = wide_split.filter(F.col("split") == "train").groupBy("region_id").agg(F.max_by("y", "period_date").alias("_pred"))
-    test = wide_split.filter(F.col("split") == "test").join(last, "region_id")
+    test = wide_split.filter(F.col("split") == "test").join(last, "region_id", "left")
     e = F.col("y") - F.col("_pred")
     return test.groupBy("region_id").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"),
                                          F.avg(F.abs(e)).alias("mae"))
