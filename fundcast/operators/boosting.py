@@ -61,6 +61,20 @@ class BoostRun:
     rounds_trained: int
 
 
+def stopping_round(errors: list[float], patience: int) -> tuple[int, int]:
+    """Best round and last round (from 1) of training that stops after ``patience`` rounds without improvement.
+
+    Errors are looked at in order, so a better round beyond the stop is never seen.
+    """
+    best = 0
+    for i, error in enumerate(errors):
+        if error < errors[best]:
+            best = i
+        if i - best >= patience:
+            return best + 1, i + 1
+    return best + 1, len(errors)
+
+
 def fit_with_early_stopping(train: DataFrame, valid: DataFrame, p: BoostParams = BoostParams()) -> BoostRun:
     """Train, score each round on ``valid``, and keep the best round (patience-based stopping)."""
     train = train.select("fv", "label")
@@ -69,11 +83,10 @@ def fit_with_early_stopping(train: DataFrame, valid: DataFrame, p: BoostParams =
     while True:
         model = _regressor(p, rounds).fit(train)
         curve = [math.sqrt(max(v, 0.0)) for v in model.evaluateEachIteration(valid, "squared")]
-        best = min(range(len(curve)), key=lambda i: (curve[i], i)) + 1
-        if best + p.patience <= len(curve) or rounds >= p.max_rounds:
+        best, last = stopping_round(curve, p.patience)
+        if last - best >= p.patience or rounds >= p.max_rounds:
             break
         rounds = min(rounds * 2, p.max_rounds)
-    last = min(best + p.patience, len(curve))
     kept = model if best == len(curve) else _regressor(p, best).fit(train)
     return BoostRun(kept, curve[:last], best, last)
 
@@ -86,30 +99,36 @@ def rmse(df: DataFrame, actual: str = "label", pred: str = "prediction") -> Colu
 # --------------------------------------------------------------------------- recursive forecasting
 
 def _mean(arr: Column) -> Column:
-    return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
+    return F.try_divide(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x), F.size(arr))
 
 
 def _std(arr: Column) -> Column:
     m = _mean(arr)
     ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m))
-    return F.sqrt(ss / (F.size(arr) - 1))
+    return F.sqrt(F.try_divide(ss, F.size(arr) - 1))
 
 
 def _tail(arr: Column, n: int) -> Column:
-    return F.slice(arr, -n, n)
+    """The last ``n`` values; NULL when there are fewer."""
+    return F.when(F.size(arr) >= n, F.slice(arr, -n, n))
+
+
+def _latest(arr: Column) -> Column:
+    """At most the last 12 values."""
+    return F.slice(arr, F.greatest(F.size(arr) - 11, F.lit(1)), 12)
 
 
 def causal_target_features(hist: Column, total: Column, count: Column) -> dict[str, Column]:
     """Causal y features for the next month from the last 12 values, their running sum and count."""
-    last1 = F.element_at(hist, -1)
-    last2 = F.element_at(hist, -2)
+    last1 = F.try_element_at(hist, F.lit(-1))
+    last2 = F.try_element_at(hist, F.lit(-2))
     out = {
         "y_diff": last1 - last2,
         "y_pct": F.try_divide(last1, F.nullif(last2, F.lit(0.0))) - F.lit(1.0),
         "y_expmean": total / count,
         "y_lag1": last1,
         "y_lag2": last2,
-        "y_lag3": F.element_at(hist, -3),
+        "y_lag3": F.try_element_at(hist, F.lit(-3)),
     }
     for n in SIZES:
         out[f"y_roll{n}"] = _mean(_tail(hist, n))
@@ -128,6 +147,9 @@ def recursive_forecast(model: GBTRegressionModel, history: DataFrame, future: Da
     is cut with a reliable checkpoint after every step: the state expressions
     of consecutive steps would otherwise be inlined into each other and the
     plan would grow exponentially with the horizon.
+
+    A series whose features are not all known, such as one with too short a
+    history, gets a row per step with a NULL prediction.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
     tail = history.select(*keys, ts, "y").withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 12)
@@ -142,11 +164,12 @@ def recursive_forecast(model: GBTRegressionModel, history: DataFrame, future: Da
     for h in range(1, horizon + 1):
         month = F.element_at(F.col("_f"), h)
         feats = causal_target_features(F.col("_hist"), F.col("_sum"), F.col("_cnt"))
-        vec = F.array(*[(feats[c] if c.startswith("y_") else month[c]).cast("double") for c in FEATURE_ORDER])
-        scored = model.transform(state.withColumn("fv", array_to_vector(vec)))
-        p = F.col("prediction")
+        values = F.array(*[(feats[c] if c.startswith("y_") else month[c]).cast("double") for c in FEATURE_ORDER])
+        filled = F.transform("_values", lambda v: F.coalesce(v, F.lit(float("nan"))))
+        scored = model.transform(state.withColumn("_values", values).withColumn("fv", array_to_vector(filled)))
+        p = F.when(~F.exists("_values", lambda v: v.isNull()), F.col("prediction"))
         state = scored.select(
-            *keys, _tail(F.concat(F.col("_hist"), F.array(p)), 12).alias("_hist"),
+            *keys, _latest(F.concat(F.col("_hist"), F.array(p))).alias("_hist"),
             (F.col("_sum") + p).alias("_sum"), (F.col("_cnt") + 1.0).alias("_cnt"), "_f",
             F.concat(F.col("_pred"), F.array(p)).alias("_pred"))
         if h % checkpoint_every == 0 and h < horizon:
