@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     all subdomains where the URL's path starts with the rule's.  Of rules of one
     length the longer host wins, of equal rules ``block``.  Pages without a
     fitting rule get ``default`` and a NULL rule.  The key ranges are laid by
-    ``sample`` URLs; that changes how even they are, not the result.
+    about ``sample`` URLs; that changes how even they are, not the result.
     """
     spark = pages.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,7 +54,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
     urls = urls.withColumn("reversed", reversed_host(F.col("host")))
     # The id spreads equal URLs over ranges; it stands after all that rules look at.
     urls = urls.withColumn("key", F.concat("reversed", F.lit("/"), "path", F.lit("\0"), F.coalesce(F.col("id").cast("string"), F.lit(""))))
-    keys = sorted(r.key for r in urls.select("key").orderBy(F.xxhash64("key")).limit(sample).collect())
+    share = min(1.0, sample / max(pages.count(), 1))
+    keys = sorted(r.key for r in urls.select("key").sample(share, seed=1).collect())
     borders = keys[len(keys) // parts::max(1, len(keys) // parts)][:parts - 1]
     bounds = np.array(borders, object)
 
