@@ -131,7 +131,8 @@ def telling_terms(docs: DataFrame, found: DataFrame, beside: DataFrame, id_col:
     with_identifier = found.select(id_col, F.explode(F.array_distinct(F.transform("around", lambda m: F.concat_ws(
         ":", m["kind"], m["value"])))).alias("identifier")).groupBy("identifier").agg(F.count("*").alias("identified"))
     vocabulary = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))).alias("term"))
-    with_term = vocabulary.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("used"))
+    # Counted before the join: the join then sees each term once, however many documents use it.
+    with_term = vocabulary.groupBy("term").agg(F.count("*").alias("used"))
     documents = F.lit(float(docs.count()))
     joined = pairs.join(with_identifier, "identifier").join(with_term, "term")
     own = F.log(documents / F.col("identified"))
