@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundcast.functions.stats import normal_cdf
 from fundcast.kernels import arima as K
 from fundcast.kernels.distributions import chi2_sf
 from fundcast.operators.windows import spread_by_key
@@ -86,6 +87,18 @@ def parameter_table(fits: DataFrame, keys: list[str], xs: list[str]) -> DataFram
     return fits.select(*keys, "status", F.inline(terms)).select(*keys, "term", "estimate", "std_err", "status")
 
 
+def coefficient_significance(parameters: DataFrame, keys: list[str]) -> DataFrame:
+    """z statistic, two-sided p-value and 95% interval of every term of the fitted series in ``parameters``.
+
+    All four are NULL for a term whose standard error is missing or 0.
+    """
+    known = parameters.filter(F.col("status") == "ok").withColumn("_se", F.when(F.col("std_err") > 0, F.col("std_err")))
+    half = F.lit(1.959964) * F.col("_se")
+    return known.withColumn("z", F.try_divide("estimate", "_se")).select(
+        *keys, "term", "estimate", "std_err", "z", (2 * normal_cdf(-F.abs("z"))).alias("p_value"),
+        (F.col("estimate") - half).alias("ci_lower"), (F.col("estimate") + half).alias("ci_upper"))
+
+
 def fit_summary(train: DataFrame, keys: list[str], y: str, xs: list[str], ts: str = "period_date",
                 lb_lag: int = 10) -> DataFrame:
     """Per series: log-likelihood, AIC, BIC, residual moments, Jarque-Bera and Ljung-Box checks."""

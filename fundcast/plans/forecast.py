@@ -200,6 +200,11 @@ def arimax_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.parameter_table(s.arimax_fits(), KEYS, REGRESSOR_COLUMNS)
 
 
+def arimax_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ARIMAX coefficients of each region differ from zero."""
+    return A.coefficient_significance(arimax_fit(spark, data_dir), KEYS)
+
+
 def arimax_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir, "arimax_summary")
     return A.fit_summary(s.arimax_train(), KEYS, "y", REGRESSOR_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from fundcast.operators.arima import coefficient_significance
 from fundcast.plans import forecast, macro
 
 
@@ -28,3 +29,15 @@ def test_regressor_forecasts_are_one_wide_row_per_month(spark, small_dir):
     assert wide.groupBy("region_id", "step").count().filter("count > 1").count() == 0
     last_rate = macro.naive_forecast(spark, small_dir)
     assert last_rate.count() > 0
+
+
+def test_coefficient_significance(spark):
+    fits = spark.createDataFrame(
+        [(1, "food", -3.919928, 2.0, "ok"), (1, "fx", 0.0, 1.0, "ok"), (1, "rate", 5.0, 0.0, "ok"), (1, "ar1", 0.5, None, "ok"),
+         (2, "food", None, None, "too_short")], "region_id long, term string, estimate double, std_err double, status string")
+    rows = {r.term: r for r in coefficient_significance(fits, ["region_id"]).collect()}
+    assert set(rows) == {"food", "fx", "rate", "ar1"}
+    assert abs(rows["food"].z + 1.959964) < 1e-9 and abs(rows["food"].p_value - 0.05) < 1e-6
+    assert abs(rows["food"].ci_lower + 7.839856) < 1e-9 and abs(rows["food"].ci_upper) < 1e-9
+    assert rows["fx"].p_value == 1.0
+    assert all(rows[t][c] is None for t in ("rate", "ar1") for c in ("z", "p_value", "ci_lower", "ci_upper"))
