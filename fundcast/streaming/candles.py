@@ -17,7 +17,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,7 @@ from fundcast.runtime import run_dir
 from fundcast.sources.candles import BAR_COLUMNS, with_trade_date
 from fundcast.sources.tables import read_table, stream_table
 from fundcast.streaming.changelog import ChangelogSink
+from fundcast.streaming.versioned import VersionedTable
 
 CLOSE_SCHEMA = T.StructType([
     T.StructField("instrument_token", T.LongType()),
@@ -60,46 +61,20 @@ class CloseStore:
     so a later batch can be compared with them; ``read`` returns the closes.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        from fundcast.streaming.versioned import VersionedTable
-
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, root, CLOSE_SCHEMA, ["instrument_token", "trade_date"], BATCH_LEDGER, buckets)
+        self.table = VersionedTable(spark, root, CLOSE_SCHEMA, "trade_date", BATCH_LEDGER)
 
     def merge(self, batch_name: str, candles: DataFrame) -> bool:
-        daily = with_trade_date(candles.filter(F.col("interval") == "day")).withColumn("batch", F.lit(batch_name))
+        """Upsert the daily bars of one batch; False when a batch of that name was merged before."""
+        daily = candles.filter(F.col("interval") == "day").withColumn("batch", F.lit(batch_name))
         members = self.spark.createDataFrame([(batch_name,)], BATCH_LEDGER)
-        return self.table.merge(batch_name, members, daily, _latest_bar)
+        return self.table.merge(batch_name, members, daily, with_trade_date, _latest_bar)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*CLOSE_COLUMNS)
 
 
-def candle_batches(candles: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Split daily bars into arrival batches by the exchange-local year of the bar, newest first."""
-    daily = candles.filter(F.col("interval") == "day")
-    year = F.year(local_date("candle_ts"))
-    years = [r["y"] for r in daily.select(year.alias("y")).distinct().orderBy(F.desc("y")).collect()]
-    return [(f"bars-{y}", daily.filter(year == F.lit(y))) for y in years]
-
-
-def upsert_candle_batches(spark: SparkSession, data_dir: str, root: str | None = None,
-                          batches: Iterable[tuple[str, DataFrame]] | None = None) -> DataFrame:
-    """Merge every arrival batch of daily bars into the store at ``root`` and return the closes.
-
-    The first batch is merged again after reopening the store, as a rerun
-    after a stop would do; it changes nothing.
-    """
-    root = root or run_dir(spark, "close_store")
-    batches = list(batches) if batches is not None else candle_batches(read_table(spark, data_dir, "price_candles"))
-    store = CloseStore(spark, root)
-    for name, batch in batches:
-        store.merge(name, batch)
-    if batches:
-        CloseStore(spark, root).merge(batches[0][0], batches[0][1])
-    return CloseStore(spark, root).read()
-
-
 # --------------------------------------------------------------------------- streaming
 
 _DAY_STATE = T.StructType([
@@ -214,6 +189,10 @@ def stream_minute_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_minute_bars_daily(stream_table(spark, data_dir, "price_candles"), run_dir(spark, "minute_bars_daily"))
 
 
-def candle_close_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored daily closes after merging the daily bars of ``price_candles`` batch by batch."""
-    return upsert_candle_batches(spark, data_dir)
+def candle_close_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The daily closes stored at ``root`` after merging the bars of ``price_candles``, one request window a batch."""
+    daily = read_table(spark, data_dir, "price_candles").filter(F.col("interval") == "day")
+    store = CloseStore(spark, root or run_dir(spark, "close_store"))
+    for window in daily.select("request_from").distinct().orderBy("request_from").collect():
+        store.merge(f"bars-{window.request_from}", daily.filter(F.col("request_from") == window.request_from))
+    return store.read()

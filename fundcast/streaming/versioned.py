@@ -1,133 +1,102 @@
-"""A keyed table kept current by batch upserts, with a commit log and a merge ledger.
-
-Layout under ``root`` (every file is written by Spark, so ``root`` can be any
-shared filesystem the cluster uses):
-
-* ``v<version>/data/bucket=<b>/`` - the rows of hash bucket ``b`` as of that
-  version.  A merge rewrites only the buckets its batch touches.
-* ``v<version>/manifest`` - for every bucket, the version folder holding its
-  current rows (a table of at most ``buckets`` rows).
-* ``v<version>/ledger`` - the batch members (fetch ids, batch names, ...)
-  merged by that version.
-* ``_commits`` - one JSON record per committed version.
-
-Readers see the latest committed version only.  A stop between the data write
-and the commit leaves the previous version in place; rerunning the merge
-rewrites the uncommitted folder.  Members already in a committed ledger are
-skipped, so merging a batch again is a no-op, and a restarted job resumes
-with the batches it has not committed yet.
+"""A dated table kept current by batch upserts, with a commit log and a merge ledger.
+
+Every merge writes a folder of its own under ``root``, which can be any shared
+filesystem:
+
+* ``<folder>/data/month=<yyyymm>/`` - the rows of each month that the batch touches.
+* ``<folder>/manifest`` - for every month, the folder holding its current rows.
+* ``<folder>/ledger`` - the batch members (fetch ids, batch names, ...) merged.
+
+``_commits`` names the folders that count.  A stop before the commit leaves the
+table as it was, and members already merged are skipped, so a restarted job
+resumes with what it had not committed.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("batch", T.StringType()),
-    T.StructField("members", T.LongType()),
-])
-MANIFEST_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
+COMMIT_SCHEMA = "version long, folder string, batch string, members long"
+MANIFEST_SCHEMA = "month int, folder string"
 
 
 class VersionedTable:
-    """Keyed Parquet table with bucket-level copy-on-write merges.
-
-    ``keys`` are the table's key columns; rows are spread over ``buckets``
-    hash buckets of the keys, so one merge rewrites the touched buckets
-    rather than the whole table.
-    """
+    """Parquet table partitioned by the month of ``date_key``; a merge rewrites only the months of its batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str],
-                 ledger_schema: T.StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, date_key: str, ledger_schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.keys = keys
+        self.date_key = date_key
         self.ledger_schema = ledger_schema
-        self.buckets = buckets
-        # An empty append creates the commit log, so a new table reads as version 0.
+        # An empty append creates the commit log, so a new table reads as empty.
         spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(f"{self.root}/_commits")
 
-    # ------------------------------------------------------------------ reading
+    def _commits(self) -> DataFrame:
+        return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
 
-    def latest_version(self) -> int:
-        commits = self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        row = commits.agg(F.max("version").alias("v")).first()
-        return int(row["v"]) if row and row["v"] is not None else 0
-
-    def _path(self, version: int, part: str) -> str:
-        return f"{self.root}/v{version:08d}/{part}"
-
-    def _manifest(self, version: int) -> dict[int, int]:
-        if version == 0:
+    def manifest(self) -> dict[int, str]:
+        """The folder with the current rows of every month (yyyymm)."""
+        last = self._commits().orderBy(F.desc("version")).first()
+        if last is None:
             return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).parquet(self._path(version, "manifest")).collect()
-        return {int(r["bucket"]): int(r["version"]) for r in rows}
+        return {r.month: r.folder for r in self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/{last.folder}/manifest").collect()}
 
-    def _read_buckets(self, manifest: dict[int, int], buckets: set[int] | None = None) -> DataFrame:
-        paths = [f"{self._path(v, 'data')}/bucket={b}" for b, v in sorted(manifest.items())
-                 if buckets is None or b in buckets]
-        if not paths:
+    def _read_months(self, months: dict[int, str]) -> DataFrame:
+        if not months:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}/data/month={m}" for m, f in sorted(months.items())])
 
     def read(self) -> DataFrame:
-        """The table as of the latest committed version."""
-        return self._read_buckets(self._manifest(self.latest_version()))
-
-    def ledger(self, version: int | None = None) -> DataFrame:
-        """Every batch member merged by a committed version (up to ``version`` when given)."""
-        v = self.latest_version() if version is None else version
-        cols = [f.name for f in self.ledger_schema.fields]
-        if v == 0:
+        """The table as of the latest commit."""
+        return self._read_months(self.manifest())
+
+    def ledger(self) -> DataFrame:
+        """Every batch member merged by a commit."""
+        names = self.ledger_schema.fieldNames()
+        commits = self._commits()
+        if commits.isEmpty():
             return self.spark.createDataFrame([], self.ledger_schema)
-        schema = T.StructType([*self.ledger_schema.fields, T.StructField("version", T.LongType())])
-        led = self.spark.read.schema(schema).parquet(f"{self.root}/v*/ledger")
-        return led.filter(F.col("version") <= v).select(*cols)
-
-    # ------------------------------------------------------------------ writing
+        schema = T.StructType([*self.ledger_schema.fields, T.StructField("folder", T.StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/v*/ledger").join(commits, "folder", "left_semi").select(*names)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _month(self) -> Column:
+        return F.year(self.date_key) * 100 + F.month(self.date_key)
 
-    def merge(self, batch_name: str, members: DataFrame, rows: DataFrame,
+    def merge(self, batch_name: str, members: DataFrame, landed: DataFrame, shape: Callable[[DataFrame], DataFrame],
               combine: Callable[[DataFrame], DataFrame]) -> bool:
-        """Merge one batch.
+        """Merge one batch; False when all its members were merged before.
 
-        ``members`` are the batch's ledger rows and ``rows`` its candidate
-        table rows, each carrying the ledger columns so rows of members
-        already merged can be dropped.  ``combine`` reduces stored plus new
-        rows to one row per key.  Returns False, writing nothing, when every
-        member is already merged.
+        ``members`` are the batch's ledger rows.  ``landed`` carries the ledger
+        columns; ``shape`` turns those of its rows that are not merged yet into
+        table rows.  ``combine`` reduces rows to one per key.
         """
-        member_cols = [f.name for f in self.ledger_schema.fields]
-        version = self.latest_version() + 1
-        pending = members.select(*member_cols).distinct().join(self.ledger(version - 1), member_cols, "left_anti")
-        ledger_path = self._path(version, "ledger")
-        pending.withColumn("version", F.lit(version).cast("long")).write.mode("overwrite").parquet(ledger_path)
-        pending = self.spark.read.parquet(ledger_path).drop("version")
+        names = self.ledger_schema.fieldNames()
+        version = (self._commits().agg(F.max("version")).first()[0] or 0) + 1
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{folder}"
+        members.select(*names).distinct().join(self.ledger(), names, "left_anti").withColumn(
+            "folder", F.lit(folder)).write.parquet(f"{path}/ledger")
+        pending = self.spark.read.parquet(f"{path}/ledger").drop("folder")
         n = pending.count()
         if n == 0:
             return False
-        cols = [f.name for f in self.schema.fields]
-        new = rows.join(pending, member_cols, "left_semi").select(*cols).withColumn("bucket", self._bucket())
-        staged_path = self._path(version, "incoming")
-        new.write.mode("overwrite").partitionBy("bucket").parquet(staged_path)
-        staged_schema = T.StructType([*self.schema.fields, T.StructField("bucket", T.IntegerType())])
-        staged = self.spark.read.schema(staged_schema).parquet(staged_path)
-        touched = {int(r["bucket"]) for r in staged.select("bucket").distinct().collect()}
-        manifest = self._manifest(version - 1)
-        current = self._read_buckets(manifest, touched)
-        merged = combine(current.unionByName(staged.drop("bucket"))).select(*cols).withColumn("bucket", self._bucket())
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(self._path(version, "data"))
-        manifest.update({b: version for b in touched})
-        self.spark.createDataFrame(sorted(manifest.items()), MANIFEST_SCHEMA).coalesce(1).write.mode(
-            "overwrite").parquet(self._path(version, "manifest"))
-        self.spark.createDataFrame([(version, batch_name, n)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+        columns = self.schema.fieldNames()
+        combine(shape(landed.join(pending, names, "left_semi")).select(*columns)).select(*columns).write.parquet(f"{path}/incoming")
+        incoming = self.spark.read.schema(self.schema).parquet(f"{path}/incoming")
+        touched = {r.month for r in incoming.select(self._month().alias("month")).distinct().collect()}
+        months = self.manifest()
+        current = self._read_months({m: f for m, f in months.items() if m in touched})
+        merged = combine(current.unionByName(incoming)).select(*columns, self._month().alias("month"))
+        # Rebalancing gathers a month in few files and still splits one too large for a task.
+        merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{path}/data")
+        months |= dict.fromkeys(touched, folder)
+        self.spark.createDataFrame(sorted(months.items()), MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{path}/manifest")
+        self.spark.createDataFrame([(version, folder, batch_name, n)], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             f"{self.root}/_commits")
         return True

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundcast.plans import funds, market
 from fundcast.sources.tables import read_table
 from fundcast.streaming.candles import CloseStore
-from fundcast.streaming.nav import merge_nav_batches
+from fundcast.streaming.nav import NavHistoryStore, nav_history_incremental_merge
 
 from helpers import assert_same_rows
 
@@ -26,12 +26,12 @@ def test_close_store_later_window_wins_in_any_order(spark, scratch):
     late = [(1, "day", dt.date(2024, 1, 2), dt.date(2029, 1, 1), ts, 1.1, 2.1, 0.6, None, 11),
             (2, "day", dt.date(2024, 1, 2), dt.date(2029, 1, 1), ts, 3.0, 3.0, 3.0, 0.0, None)]
     for order, root in ((["late", "early"], "a"), (["early", "late"], "b")):
-        store = CloseStore(spark, f"{scratch}/{root}", buckets=4)
+        store = CloseStore(spark, f"{scratch}/{root}")
         batches = {"early": _bars(spark, early), "late": _bars(spark, late)}
         for name in order:
             assert store.merge(name, batches[name])
-        assert not CloseStore(spark, f"{scratch}/{root}", buckets=4).merge(order[0], batches[order[0]])
-        out = {r["instrument_token"]: r for r in CloseStore(spark, f"{scratch}/{root}", buckets=4).read().collect()}
+        assert not CloseStore(spark, f"{scratch}/{root}").merge(order[0], batches[order[0]])
+        out = {r["instrument_token"]: r for r in CloseStore(spark, f"{scratch}/{root}").read().collect()}
         assert out[1]["close"] is None and out[1]["volume"] == 11
         assert out[2]["close"] == 0.0
 
@@ -43,9 +43,9 @@ def test_close_store_resumes_after_stop_before_commit(spark, scratch, small_dir)
     root = f"{scratch}/closes"
     CloseStore(spark, root).merge("first", first)
     # A stop after writing a version's files but before its commit record: the folder is left behind.
-    store = CloseStore(spark, root)
-    stray = store.table._path(2, "data")
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{stray}/bucket=0")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/v00000002-stopped/data/month=202501")
+    spark.createDataFrame([("second", "v00000002-stopped")], "batch string, folder string").write.parquet(
+        f"{root}/v00000002-stopped/ledger")
     restarted = CloseStore(spark, root)
     assert restarted.merge("second", second)
     assert not restarted.merge("first", first)
@@ -56,8 +56,23 @@ def test_close_store_resumes_after_stop_before_commit(spark, scratch, small_dir)
 def test_nav_merge_equals_one_pass_history(spark, scratch, small_dir):
     fetches = read_table(spark, small_dir, "nav_fetches")
     expected = funds.nav_history_lazy(spark, small_dir).select("scheme_code", "nav_date", "nav", "fetch_id").toPandas()
-    oldest_first = [(f"b{i}", fetches.filter(F.pmod(F.col("fetch_id"), F.lit(3)) == i)) for i in range(3)]
-    got = merge_nav_batches(spark, small_dir, f"{scratch}/nav", oldest_first).toPandas()
+    master = funds.scheme_master(read_table(spark, small_dir, "scheme_catalog"), read_table(spark, small_dir, "broker_funds"))
+    for i in range(2):
+        part = fetches.filter(F.pmod(F.col("fetch_id"), F.lit(3)) == i)
+        assert NavHistoryStore(spark, f"{scratch}/nav").merge(f"part-{i}", part, master)
+        assert not NavHistoryStore(spark, f"{scratch}/nav").merge(f"part-{i}", part, master)
+    got = nav_history_incremental_merge(spark, small_dir, f"{scratch}/nav").toPandas()
     assert_same_rows(got.drop(columns=["fetched_at"]), expected, ["scheme_code", "nav_date"])
-    day_batches = merge_nav_batches(spark, small_dir, f"{scratch}/nav_by_day").toPandas()
-    assert_same_rows(day_batches, got, ["scheme_code", "nav_date"])
+
+
+def test_merge_rewrites_only_the_months_of_its_batch(spark, scratch):
+    window = dt.date(2020, 1, 1), dt.date(2024, 12, 31)
+    bars = [(1, "day", *window, dt.datetime(2024, m, 2, 3, 45), 1.0, 1.0, 1.0, float(m), 1) for m in (1, 2, 3)]
+    store = CloseStore(spark, f"{scratch}/closes")
+    store.merge("first", _bars(spark, bars))
+    before = store.table.manifest()
+    store.merge("february", _bars(spark, [(2, *bars[1][1:])]))
+    after = store.table.manifest()
+    assert set(after) == {202401, 202402, 202403}
+    assert [m for m in after if after[m] != before[m]] == [202402]
+    assert store.read().count() == 4
