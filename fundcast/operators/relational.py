@@ -16,13 +16,17 @@ def one_row_per_key(df: DataFrame, keys: list[str], cols: list[str]) -> DataFram
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def latest_by(df: DataFrame, keys: list[str], order: list[Column | str], cols: list[str]) -> DataFrame:
-    """One row per key: the row with the greatest ``order`` tuple.
+def order_key(high: Column, low: Column) -> Column:
+    """Two whole numbers as one that sorts by ``high``, then ``low``; NULL when either is."""
+    return high.cast("decimal(20,0)") * F.lit(str(1 << 64)).cast("decimal(20,0)") + low
 
-    Expressed as ``max_by`` inside an aggregation rather than a ranking
-    window, so partial aggregation collapses repeated keys before the
-    shuffle (a hot key never lands whole in one task).
+
+def latest_by(df: DataFrame, keys: list[str], order: Column | str, cols: list[str]) -> DataFrame:
+    """One row per key: the row with the greatest ``order``.
+
+    Partial aggregation collapses repeated keys before the shuffle, so a hot
+    key never lands whole in one task.  Each column is picked on its own, which
+    for fixed-width columns is a hash aggregation, without sorting; all picks
+    see the rows in one order and so agree on the row.
     """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in cols])
+    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in cols])

@@ -112,7 +112,7 @@ def latest_nav_rows(rows: DataFrame, extra: list[str] | None = None) -> DataFram
     """One row per (scheme_code, nav_date): the row of the latest fetch (fetched_at, then fetch_id)."""
     dated = rows.filter(F.col("nav_date").isNotNull() & F.col("scheme_code").isNotNull())
     cols = ["nav", "fetch_id", *(extra or [])]
-    return latest_by(dated, ["scheme_code", "nav_date"], ["fetched_at", "fetch_id"], cols)
+    return latest_by(dated, ["scheme_code", "nav_date"], P.fetch_order(), cols)
 
 
 def nav_history(master: DataFrame, rows: DataFrame) -> DataFrame:

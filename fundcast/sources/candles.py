@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundcast.functions.dates import local_date
-from fundcast.operators.relational import latest_by
+from fundcast.operators.relational import latest_by, order_key
 
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 DEFAULT_INDICES = ["MKT 50", "MKT BANK", "MKT MIDCAP 100"]
@@ -19,6 +19,11 @@ def with_trade_date(candles: DataFrame) -> DataFrame:
     return candles.withColumn("trade_date", local_date("candle_ts"))
 
 
+def bar_order() -> Column:
+    """Order of copies of a bar: by request window, then by bar time."""
+    return order_key(F.unix_date("request_from"), F.unix_micros("candle_ts"))
+
+
 def stitch_daily(candles: DataFrame) -> DataFrame:
     """One daily bar per (instrument_token, trade_date).
 
@@ -27,7 +32,7 @@ def stitch_daily(candles: DataFrame) -> DataFrame:
     aggregation (``max_by``) so copies combine map-side.
     """
     daily = with_trade_date(candles.filter(F.col("interval") == "day"))
-    return latest_by(daily, ["instrument_token", "trade_date"], ["request_from", "candle_ts"], BAR_COLUMNS).select(
+    return latest_by(daily, ["instrument_token", "trade_date"], bar_order(), BAR_COLUMNS).select(
         "instrument_token", "trade_date", *BAR_COLUMNS)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundcast.functions.dates import DAY_FIRST
+from fundcast.operators.relational import order_key
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("meta", T.StructType([T.StructField("scheme_code", T.LongType())])),
@@ -30,6 +31,11 @@ FLAT_COLUMNS = ["fetch_id", "requested_code", "scheme_code", "nav_date", "nav",
 ERROR_COLUMNS = ["fetch_id", "scheme_code", "fetched_at", "http_status", "error", "reason"]
 
 
+def fetch_order() -> Column:
+    """Order of fetches: by time, then by id."""
+    return order_key(F.unix_micros("fetched_at"), F.col("fetch_id"))
+
+
 def nav_value(text: Column) -> Column:
     """NAV text as a number; NULL unless it is a finite number above zero."""
     v = text.try_cast("double")

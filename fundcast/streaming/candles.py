@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from fundcast.functions.dates import EXCHANGE_UTC_OFFSET_SECONDS, local_date
 from fundcast.operators.relational import latest_by
 from fundcast.runtime import run_dir
-from fundcast.sources.candles import BAR_COLUMNS, with_trade_date
+from fundcast.sources.candles import BAR_COLUMNS, bar_order, with_trade_date
 from fundcast.sources.tables import read_table, stream_table
 from fundcast.streaming.changelog import ChangelogSink
 from fundcast.streaming.versioned import VersionedTable
@@ -51,7 +51,7 @@ CLOSE_COLUMNS = ["instrument_token", "trade_date", *BAR_COLUMNS]
 
 def _latest_bar(df: DataFrame) -> DataFrame:
     keep = [c for c in CLOSE_SCHEMA.fieldNames() if c not in ("instrument_token", "trade_date")]
-    return latest_by(df, ["instrument_token", "trade_date"], ["request_from", "candle_ts"], keep)
+    return latest_by(df, ["instrument_token", "trade_date"], bar_order(), keep)
 
 
 class CloseStore:

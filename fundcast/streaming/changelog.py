@@ -53,4 +53,4 @@ class ChangelogSink:
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
         values = [c for c in cols if c not in self.keys]
-        return latest_by(log, self.keys, ["batch"], values).select(*cols)
+        return latest_by(log, self.keys, "batch", values).select(*cols)

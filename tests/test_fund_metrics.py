@@ -78,3 +78,9 @@ def test_flagship_runs_on_tables(spark, tiny_dir):
     pdf = out.toPandas()
     assert not pdf.duplicated(["scheme_code", "year"]).any()
     assert (pdf["n_returns"] >= 1).all()
+
+
+def test_latest_navs_are_picked_without_sorting(spark, tiny_dir):
+    plan = funds.nav_history_lazy(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    picks = [line for line in plan.splitlines() if "max_by(" in line]
+    assert picks and all(" HashAggregate" in line for line in picks)
