@@ -58,10 +58,11 @@ def profile_table(df: DataFrame, table_name: str) -> DataFrame:
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     parts = []
     for c in df.columns:
+        value = F.when(F.octet_length(c) > 64, F.sha2(c, 256)).otherwise(F.col(c)) if types[c] == "string" else F.col(c)
         parts.append(df.select(c).agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col(c).isNull()).alias("nulls"),
-            F.count_distinct(F.col(c)).alias("distinct_values"),
+            F.count_distinct(value).alias("distinct_values"),
         ).select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
                  F.lit(types[c]).alias("data_type"), "rows", "nulls", "distinct_values"))
     out = parts[0]
