@@ -1,10 +1,10 @@
-"""Personal data: find identifiers in texts, and the words around them that give them away.
+"""Personal data: find identifiers in texts, and the words beside them that give them away.
 
 Identifiers (addresses, card and phone numbers) are found by pattern.  How much
-a nearby word discloses of one is taken from the corpus: the pointwise mutual
-information of word and identifier as a share of the identifier's own
-information, 1 where the word occurs with it alone.  Words above a threshold are
-generalised, above a higher one removed.
+a word of the same document discloses of one is taken from the corpus: the
+pointwise mutual information of word and identifier as a share of the
+identifier's own information, 1 where the word occurs with it alone.  Words
+above a threshold are generalised, above a higher one removed.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ KINDS = [
     Kind("card", "", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])", _LUHN.replace("digits", _DIGITS)),
     Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) between 8 and 15"),
 ]
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}++"
 SPAN = "struct<start: int, end: int, value: string>"
 
 
@@ -51,9 +51,9 @@ SPAN = "struct<start: int, end: int, value: string>"
 class Disclosure:
     """Which words give an identifier away.
 
-    A word counts within ``reach`` characters of the identifier, once it has
-    stood there in ``contexts`` different surroundings; copies of one text are
-    one surrounding.
+    A word counts once it has shared ``contexts`` different texts with the
+    identifier, or stood within ``reach`` characters of it in as many different
+    surroundings.
     """
 
     reach: int = 80
@@ -62,8 +62,8 @@ class Disclosure:
     remove_from: float = 0.95
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` in ``text`` with its place in characters, end exclusive.
+def matches(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+    """Every match of ``pattern`` in ``text``, or those whose value ``keep`` accepts, with its place in characters, end exclusive.
 
     The text between matches gives the places.
     """
@@ -74,8 +74,8 @@ def matches(text: Column, pattern: str) -> Column:
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
+        more = F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
+        return F.struct(end.alias("at"), (F.when(keep(pair["value"]), more).otherwise(state["spans"]) if keep else more).alias("spans"))
     return F.aggregate(pairs, none, place, lambda s: s["spans"])
 
 
@@ -88,56 +88,85 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return found.select(id_col, "text", *[F.expr(f"filter({k.name}, x -> {k.holds})").alias(k.name) for k in KINDS])
 
 
+def _terms(text: Column) -> Column:
+    """The different words of ``text``, in lower case."""
+    return F.array_remove(F.array_distinct(F.transform(F.split(text, r"[^\p{L}]+"), lambda w: F.lower(w))), "")
+
+
 def _named(kind: str) -> Callable[[Column], Column]:
-    return lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"))
+    return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit(f"{kind}:"), s["value"]).alias("label"))
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule: Disclosure = Disclosure()) -> DataFrame:
-    """One row per document: the spans of each kind of identifier, and ``term``, the nearby words that disclose one.
+    """One row per document: the spans of each kind of identifier, and ``term``, the words anywhere in it that disclose one.
 
     Each term has its ``disclosure``.  Words inside identifiers are no terms.
     """
-    spark = docs.sparkSession
-    out = run_dir(spark, "personal")
-    base = F.concat(*[F.transform(k.name, _named(k.name)) for k in KINDS])
-    near = find_identifiers(docs, id_col, text_col).withColumn("all", base).withColumn(
-        "around", F.transform("all", lambda s: F.struct(
-            s["kind"].alias("kind"), s["value"].alias("value"), F.greatest(s["start"] - rule.reach, F.lit(0)).alias("from"),
-            F.substring(F.col("text"), F.greatest(s["start"] - rule.reach, F.lit(0)) + 1,
-                        s["end"] + rule.reach - F.greatest(s["start"] - rule.reach, F.lit(0))).alias("slice"))))
-    found = write_table(near.select(id_col, *[k.name for k in KINDS], "all", "around"), f"{out}/identifiers")
-    mentions = found.select(id_col, "all", F.explode("around").alias("m")).select(
-        id_col, "all", F.concat_ws(":", "m.kind", "m.value").alias("identifier"), "m.from", F.col("m.slice").alias("slice"),
-        F.xxhash64("m.slice").alias("context"), matches(F.col("m.slice"), TERM).alias("words"))
-    terms = mentions.select(id_col, "identifier", "context", "all", "from", F.char_length("slice").alias("size"), F.explode("words").alias("w")).select(
-        id_col, "identifier", "context", "all", F.lower("w.value").alias("term"), (F.col("from") + F.col("w.start")).alias("start"),
-        (F.col("from") + F.col("w.end")).alias("end"), ((F.col("w.start") > 0) | (F.col("from") == 0)).alias("whole"),
-        (F.col("w.end") < F.col("size")).alias("ended")).where("(whole and ended) and not exists(all, s -> s.start < end and start < s.end)")
-    beside = write_table(terms.drop("all", "whole", "ended"), f"{out}/beside")
-    telling = write_table(telling_terms(docs, found, beside, id_col, text_col, rule), f"{out}/telling")
-    spans = (beside.join(telling, ["identifier", "term"]).groupBy(F.col(id_col).alias("_id"), "start", "end")
-             .agg(F.first("term").alias("value"), F.max("disclosure").alias("disclosure"))
-             .groupBy("_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "value", "disclosure"))).alias("term")))
-    kept = found.select(id_col, *[k.name for k in KINDS])
-    return kept.join(spans, kept[id_col] == spans["_id"], "left").drop("_id").withColumn(
-        "term", F.coalesce("term", F.array().cast("array<struct<start: int, end: int, value: string, disclosure: double>>")))
-
-
-def telling_terms(docs: DataFrame, found: DataFrame, beside: DataFrame, id_col: str, text_col: str, rule: Disclosure) -> DataFrame:
-    """``identifier``, ``term`` and ``disclosure`` of the pairs that reach ``generalise_from``, counted over all documents."""
-    pairs = beside.groupBy("identifier", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct(id_col).alias("together")).where(F.col("contexts") >= rule.contexts)
-    pairs = write_table(pairs, run_dir(docs.sparkSession, "pairs"))
-    with_identifier = found.select(id_col, F.explode(F.array_distinct(F.transform("around", lambda m: F.concat_ws(
-        ":", m["kind"], m["value"])))).alias("identifier")).groupBy("identifier").agg(F.count("*").alias("identified"))
-    vocabulary = docs.select(F.explode(F.array_distinct(F.split(F.lower(text_col), r"[^\p{L}]+"))).alias("term"))
+    out = run_dir(docs.sparkSession, "personal")
+    kinds = [k.name for k in KINDS]
+    spans = F.array_sort(F.concat(*[F.transform(k, _named(k)) for k in kinds]))
+    start = lambda s: F.greatest(s["start"] - rule.reach, F.lit(0))
+    size = lambda s: s["end"] + rule.reach - start(s)
+    # Words that the ends of the surroundings may have cut are left out.
+    inner = lambda s: F.regexp_replace(F.regexp_replace(
+        F.substring(F.col("bare"), start(s) + 1, size(s)), F.when(start(s) > 0, r"^\p{L}+").otherwise("^$"), F.lit("")),
+        F.when(s["end"] + rule.reach < F.char_length("text"), r"\p{L}+$").otherwise("^$"), F.lit(""))
+    # Identifiers are blanked out, so that the other words keep their places.
+    bare = _replaced("text", "disjoint", "repeat(' ', s.end - s.start)")
+    found = write_table(
+        find_identifiers(docs, id_col, text_col).withColumn("all", spans).withColumn("disjoint", F.aggregate("all", _no_spans(), _disjoint))
+        .withColumn("bare", F.when(F.size("all") > 0, bare)).select(
+            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), *kinds, "bare", F.xxhash64("text").alias("copy"),
+            F.transform("all", lambda s: F.struct(
+                s["label"].alias("identifier"), F.xxhash64(F.substring(F.col("text"), start(s) + 1, size(s))).alias("place"),
+                _terms(inner(s)).alias("near"))).alias("mentions")), f"{out}/identifiers")
+    holders = found.select("row", F.explode(F.array_distinct("mentions.identifier")).alias("identifier"))
+    telling = write_table(telling_terms(docs, found, holders, text_col, rule), f"{out}/telling")
+    by_identifier = telling.groupBy("identifier").agg(F.collect_list(F.struct("term", "disclosure")).alias("telling"))
+    told = holders.join(by_identifier, "identifier").groupBy("row").agg(F.flatten(F.collect_list("telling")).alias("telling"))
+    present = found.select("row", "bare").join(told, "row").withColumn(
+        "present", F.array_intersect(_terms(F.col("bare")), F.col("telling.term")))
+    placed = present.where(F.size("present") > 0).select("row", "telling", matches(
+        F.col("bare"), TERM, lambda w: F.array_contains("present", F.lower(w))).alias("words"))
+    terms = placed.select(F.col("row").alias("_row"), F.expr("""transform(transform(words, w -> struct(w.start, w.end, lower(w.value) as value)),
+        w -> struct(w.start, w.end, w.value, array_max(transform(filter(telling, t -> t.term = w.value), t -> t.disclosure)) as disclosure))
+        """).alias("term"))
+    kept = found.select("row", F.col("id").alias(id_col), *kinds)
+    return kept.join(terms, kept["row"] == terms["_row"], "left").select(id_col, *kinds, F.coalesce(
+        "term", F.array().cast("array<struct<start: int, end: int, value: string, disclosure: double>>")).alias("term"))
+
+
+def telling_terms(docs: DataFrame, found: DataFrame, holders: DataFrame, text_col: str, rule: Disclosure) -> DataFrame:
+    """``identifier``, ``term`` and ``disclosure`` of the pairs that reach ``generalise_from``, counted over whole documents.
+
+    A word used in more than N^(1-g) * n^g of N documents cannot reach g for an
+    identifier in n of them, so it is dropped before words and identifiers are paired.
+    """
+    out, documents = run_dir(docs.sparkSession, "telling"), float(found.count())
+    mentions = found.select("row", "copy", F.explode("mentions").alias("m")).select("row", "copy", "m.*")
+    most = F.pow(F.lit(documents), F.lit(1 - rule.generalise_from)) * F.pow("identified", F.lit(rule.generalise_from)) * (1 + 1e-9)
+    identified = write_table(
+        mentions.groupBy("identifier").agg(F.count_distinct("row").alias("identified"), F.count_distinct("copy").alias("copies"),
+                                           F.count_distinct("place").alias("places"))
+        .where(F.greatest("copies", "places") >= rule.contexts).select("identifier", "identified", most.alias("most")), f"{out}/identified")
+    limit = identified.agg(F.max("most")).first()[0] or 0.0
     # Counted before the join: the join then sees each term once, however many documents use it.
-    with_term = vocabulary.groupBy("term").agg(F.count("*").alias("used"))
-    documents = F.lit(float(docs.count()))
-    joined = pairs.join(with_identifier, "identifier").join(with_term, "term")
+    used = write_table(docs.select(F.explode(_terms(F.col(text_col))).alias("term")).groupBy("term").agg(F.count("*").alias("used"))
+                       .where(F.col("used") <= limit), f"{out}/used")
+    held = holders.join(identified, "identifier").groupBy("row").agg(F.collect_list(F.struct("identifier", "most")).alias("held"))
+    words = found.select("row", "copy", "bare").join(held, "row").select("copy", "held", F.explode(_terms(F.col("bare"))).alias("term"))
+    together = words.join(used, "term").select("term", "copy", F.explode(F.filter("held", lambda h: F.col("used") <= h["most"])).alias("h")).select(
+        "h.identifier", "term", F.lit(1).alias("whole"), F.col("copy").alias("context"))
+    near = mentions.join(identified, "identifier").select(
+        "identifier", F.explode("near").alias("term"), F.lit(0).alias("whole"), F.col("place").alias("context"))
+    contexts = together.union(near).groupBy("identifier", "term", "whole", "context").agg(F.sum("whole").alias("documents"))
+    pairs = write_table(contexts.groupBy("identifier", "term").agg(
+        F.sum("documents").alias("together"), F.sum("whole").alias("copies"), F.sum(1 - F.col("whole")).alias("places"))
+        .where((F.col("together") > 0) & (F.greatest("copies", "places") >= rule.contexts)), f"{out}/pairs")
     own = F.log(documents / F.col("identified"))
     shared = F.log(documents * F.col("together") / (F.col("used") * F.col("identified")))
-    return joined.select("identifier", "term", F.when(own > 0, shared / own).otherwise(F.lit(0.0)).alias("disclosure")).where(
+    return pairs.join(identified, "identifier").join(used, "term").select(
+        "identifier", "term", F.when(own > 0, shared / own).otherwise(F.lit(0.0)).alias("disclosure")).where(
         F.col("disclosure") >= rule.generalise_from)
 
 
@@ -149,14 +178,11 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ru
     spans = personal_spans(docs, id_col, text_col, rule)
     labelled = [F.transform(k.name, _labelled(lambda s, label=f"[{k.name.upper()}]": F.lit(label))) for k in KINDS]
     words = F.transform("term", _labelled(lambda s: F.when(s["disclosure"] >= rule.remove_from, "").otherwise("[WORD]")))
-    none = F.array().cast("array<struct<start: int, end: int, label: string>>")
     masks = write_table(
-        spans.select(F.col(id_col).alias("_id"), F.aggregate(F.array_sort(F.concat(*labelled, words)), none, _disjoint).alias("_mask"))
+        spans.select(F.col(id_col).alias("_id"), F.aggregate(F.array_sort(F.concat(*labelled, words)), _no_spans(), _disjoint).alias("_mask"))
         .where(F.size("_mask") > 0), run_dir(docs.sparkSession, "masks"))
     joined = docs.join(masks, docs[id_col] == masks["_id"], "left").withColumn("_text", docs[text_col])
-    pieces = F.expr("""transform(_mask, (s, i) -> concat(substring(_text, 1 + if(i = 0, 0, get(_mask, i - 1).end),
-                                                               s.start - if(i = 0, 0, get(_mask, i - 1).end)), s.label))""")
-    clean = F.concat(F.array_join(pieces, ""), F.expr("substring(_text, 1 + element_at(_mask, -1).end)"))
+    clean = _replaced("_text", "_mask", "s.label")
     return joined.select(*[F.when(F.col("_id").isNull(), docs[c]).otherwise(clean).alias(c) if c == text_col else docs[c]
                            for c in docs.columns])
 
@@ -165,6 +191,17 @@ def _labelled(label: Callable[[Column], Column]) -> Callable[[Column], Column]:
     return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), label(s).alias("label"))
 
 
+def _replaced(text: str, spans: str, label: str) -> Column:
+    """Column ``text`` with each ``s`` of its sorted disjoint ``spans`` replaced by the expression ``label``."""
+    pieces = F.expr(f"""transform({spans}, (s, i) -> concat(substring({text}, 1 + if(i = 0, 0, get({spans}, i - 1).end),
+                                                                s.start - if(i = 0, 0, get({spans}, i - 1).end)), {label}))""")
+    return F.concat(F.array_join(pieces, ""), F.expr(f"substring({text}, 1 + element_at({spans}, -1).end)"))
+
+
+def _no_spans() -> Column:
+    return F.array().cast("array<struct<start: int, end: int, label: string>>")
+
+
 def _disjoint(done: Column, span: Column) -> Column:
     """Add ``span`` to sorted disjoint spans; one that overlaps the last extends it."""
     last = F.try_element_at(done, F.lit(-1))

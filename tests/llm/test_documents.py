@@ -210,6 +210,17 @@ def test_words_that_disclose_an_identifier_are_masked(spark):
         assert "Zebedee" not in clean[i] and "zed@" not in clean[i] and " contact " in clean[i] and "[EMAIL]" in clean[i]
 
 
+def test_disclosing_words_are_masked_however_far_from_the_identifier(spark):
+    # Made-up people and addresses.
+    gap = "green water table " * 20
+    told = [f"Zebedee wrote {gap}{i} to zed@mail.example {gap} Ng {gap} zed@mail.example Zebedee" for i in range(4)]
+    clean = [r.text for r in privacy.sanitise(documents(spark, [*told, *[f"to {gap} wrote {i}" for i in range(60)]])).collect()]
+    assert len(clean) == 64 and not [t for t in clean if re.search("Zebedee|Ng|zed@", t)]
+    assert sum(t.count("[EMAIL]") for t in clean) == 8 and all(gap.strip() in t and "wrote" in t for t in clean)
+    once = privacy.sanitise(documents(spark, [told[0], told[0], *[f"to {gap} wrote {i}" for i in range(60)]]))
+    assert once.where("text like '%Ng%'").count() == 2
+
+
 def test_license_scan(spark):
     mit = next(text for name, text in licenses.LICENSES if name == "MIT" and len(text) > 500)
     texts = ["Copyright (c) 2020 A. Person\n\n" + mit.upper().replace("\n", " \n "), "Prose.\nlicensed under the Apache Licence version 2.0",
