@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Known texts by SPDX identifier: whole licences and the usual one-line notices.
-LICENSES = [
+#: The usual one-line notices by SPDX identifier.
+NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "SPDX-License-Identifier: MIT"),
@@ -17,28 +19,19 @@ LICENSES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
-persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
-    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE."""),
 ]
 
+
+def whole_texts(folder: Path = Path(__file__).with_name("license_texts")) -> list[tuple[str, str]]:
+    """The licences of ``folder``, one text file each, named by SPDX identifier; also without what follows their terms."""
+    texts = [(path.name.removesuffix(".txt"), path.read_text()) for path in sorted(folder.glob("*.txt"))]
+    end = "END OF TERMS AND CONDITIONS"
+    return texts + [(name, text.partition(end)[0] + end) for name, text in texts if end in text]
+
+
+#: Known texts by SPDX identifier.
+LICENSES = [*NOTICES, *whole_texts()]
+
 #: Spellings that licence texts treat as one: British and other variants, and the one that stands for them.
 SPELLINGS = {
     "licence": "license",
@@ -51,25 +44,49 @@ SPELLINGS = {
     "authorisation": "authorization",
     "favour": "favor",
     "merchantibility": "merchantability",
+    "https": "http",
+}
+
+#: A line that is a copyright notice: a year, a (c) or a capitalised holder follows the word.  "COPYRIGHT HOLDERS BE LIABLE" is none.
+COPYRIGHT = (r"(?m)^[^\p{L}\p{N}\n]*(?:(?i:copyright)[^\p{L}\p{N}\n]*(?:(?i:\(c\))|©|[0-9]{4}|(?i:yyyy|year)\b)"
+             r"|Copyright (?:by )?(?:the )?(?!(?:Holder|Owner|Notice|Licen[cs]e|Law|Act|Treaty|Disclaimer)s?\b)\p{Lu}"
+             r"|(?i:\(c\)) *[0-9]{4}|©|(?i:all rights reserved)[^\p{L}\p{N}\n]*$)[^\n]*$")
+#: A line, in canonical form, that only names a short licence.
+TITLE = r"^(?:the )?(?:(?:mit|isc|expat|(?:new |modified |simplified )?bsd)(?: [23] clause)?|[23] clause bsd) license(?: (?:mit|isc|expat))?$"
+#: Where BSD licences name the holder or number their conditions, and what stands for it.
+BSD_VARIANTS = {
+    r"\b[1-3] (?=redistributions (?:of|in) |neither the name)": "",
+    r"(?<=neither the name )of .{1,200}? nor the names of (?:its |any )?contributors": "of holder nor contributors",
+    r"(?<=software is provided by ).{1,200}?(?= as is )": "holder",
+    r"(?<=in no event shall ).{1,200}?(?= be liable )": "holder",
 }
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of ``text`` in canonical form: lower case, words and digits only, one spelling, no copyright lines."""
-    plain = F.lower(F.coalesce(text, F.lit("")))
-    plain = F.regexp_replace(plain, r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©|all rights reserved)[^\n]*$", "")
+    """The lines of ``text`` in canonical form: lower case, words and digits only, one spelling, no copyright notices or titles."""
+    plain = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT, ""))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     varied = plain.rlike(r"\b(?:" + "|".join(SPELLINGS) + r")\b")
     respelled = plain
     for variant, standard in SPELLINGS.items():
         respelled = F.regexp_replace(respelled, rf"\b{variant}\b", standard)
-    return F.filter(F.transform(F.split(F.when(varied, respelled).otherwise(plain), "\n"), lambda x: F.trim(x)), lambda x: x != "")
+    return F.filter(F.transform(F.split(F.when(varied, respelled).otherwise(plain), "\n"), lambda x: F.trim(x)),
+                    lambda x: (x != "") & ~x.rlike(TITLE))
+
+
+def canonical_text(lines: Column) -> Column:
+    """The text of canonical ``lines``, however it was wrapped; BSD licences without their holder."""
+    text = F.array_join(lines, " ")
+    general = text
+    for variant, standard in BSD_VARIANTS.items():
+        general = F.regexp_replace(general, variant, standard)
+    return F.when(text.startswith("redistribution and use in source and binary forms"), general).otherwise(text)
 
 
 def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] = LICENSES) -> DataFrame:
     """``digest`` and ``license`` of the known texts."""
     texts = spark.createDataFrame(licenses, "license string, text string")
-    return texts.select(F.sha1(F.array_join(canonical_lines(F.col("text")), " ")).alias("digest"), "license").distinct()
+    return texts.select(F.sha1(canonical_text(canonical_lines(F.col("text")))).alias("digest"), "license").distinct()
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -80,7 +97,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     """
     lines = docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("lines"))
     texts = lines.select(id_col, F.explode(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("text"))),
+        F.array(F.struct(F.lit(True).alias("whole"), canonical_text(F.col("lines")).alias("text"))),
         F.transform(F.array_distinct("lines"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))).alias("t"))
     hits = texts.select(id_col, "t.whole", F.sha1("t.text").alias("digest")).join(F.broadcast(known), "digest")
     found = hits.groupBy(F.col(id_col).alias("_id")).agg(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -232,6 +233,44 @@ def test_license_scan(spark):
                     5: (None, []), 6: ("MIT", ["MIT"])}
 
 
+USUAL_MIT = """MIT License
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+
+
+def test_whole_licenses_in_any_wrapping(spark):
+    stored = dict(reversed(licenses.whole_texts()))
+    wrapped = lambda text, width: "\n\n".join(textwrap.fill(p, width) for p in text.split("\n\n"))
+    bsd = stored["BSD-3-Clause"].replace("The Regents of the University of California", "2020, A. Person").replace(
+        "the University", "the copyright holder").replace("REGENTS", "COPYRIGHT HOLDERS").replace("1. ", "* ").replace("2. ", "* ")
+    cases = [(USUAL_MIT, "MIT"), ("ISC License\n\nCopyright A. Person\n\n" + wrapped(stored["ISC"], 60), "ISC"),
+             ("BSD 3-Clause License\n\n" + bsd, "BSD-3-Clause"), (stored["BSD-2-Clause"], "BSD-2-Clause"),
+             (stored["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 A. Person"), "Apache-2.0"),
+             (stored["Apache-2.0"].partition("   APPENDIX")[0], "Apache-2.0"), (stored["GPL-3.0-only"], "GPL-3.0-only"),
+             (stored["CC0-1.0"], "CC0-1.0"), (USUAL_MIT.replace("free of charge", "for a fee"), None)]
+    rows = licenses.scan_licenses(documents(spark, [t for t, _ in cases]), licenses.known_digests(spark)).collect()
+    assert {r.doc_id: r.text_license for r in rows} == {i: name for i, (_, name) in enumerate(cases)}
+
+
 def test_empty_table(spark):
     empty = documents(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
