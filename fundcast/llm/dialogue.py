@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Marks around a message in the rendered text.
@@ -17,7 +17,9 @@ def rotate_perspectives(messages: DataFrame, conversation: str = "conv_id", turn
     give context and have no perspective.  ``train_spans`` are the character
     ranges (end exclusive) of ``rendered`` to learn from: the assistant's words
     and end marks.  A segment covers ``segment_turns`` turn numbers, so a
-    conversation of any length gives rows of bounded size.
+    conversation of any length gives rows of bounded size.  Before its own
+    ``n_messages`` messages, a segment repeats the one before it and the latest
+    system message as context, in which nothing is to be learned.
 
     Repeated rows count once.  Messages of one turn are ordered by speaker and
     text; those without a turn number form a segment of their own (NULL).  A
@@ -28,18 +30,26 @@ def rotate_perspectives(messages: DataFrame, conversation: str = "conv_id", turn
     segments = (messages.select(F.col(conversation), F.col(turn).alias("turn"), F.coalesce(speaker, F.lit("unknown")).alias("speaker"),
                                 said.alias("said")).withColumn("segment", F.floor(F.col("turn") / segment_turns))
                 .groupBy(conversation, "segment").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "said"))).alias("messages")))
-    each = segments.select(conversation, "segment", "messages", F.explode(F.array_remove(
+    in_order = Window.partitionBy(conversation, F.col("segment").isNull()).orderBy("segment")
+    system = F.filter("messages", lambda m: m["speaker"] == "system")
+    placed = (segments.withColumn("system", F.when(F.size(system) > 0, F.slice(system, -1, 1)))
+              .withColumn("before", F.lag("messages").over(in_order)).withColumn("ruled", F.lag("system").over(in_order).isNotNull())
+              .withColumn("rule", F.last("system", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -2))))
+    none = F.slice("messages", 1, 0)
+    context = F.concat(F.when(F.col("ruled"), none).otherwise(F.coalesce("rule", none)), F.coalesce("before", none))
+    each = placed.withColumn("context", context).select(conversation, "segment", F.size("messages").alias("n_messages"), F.size(
+        "context").alias("n_context"), F.concat("context", "messages").alias("shown"), F.explode(F.array_remove(
         F.array_distinct("messages.speaker"), "system")).alias("perspective"))
-    head = F.transform("messages", lambda m: F.concat(F.lit(START), F.when(m["speaker"] == "system", "system").when(
+    head = F.transform("shown", lambda m: F.concat(F.lit(START), F.when(m["speaker"] == "system", "system").when(
         m["speaker"] == F.col("perspective"), "assistant").otherwise(F.concat(F.lit("user name="), m["speaker"])), F.lit("\n")))
-    parts = each.withColumn("heads", head).withColumn("bodies", F.transform("messages.said", lambda s: F.concat(s, F.lit(END))))
+    parts = each.withColumn("heads", head).withColumn("bodies", F.transform("shown.said", lambda s: F.concat(s, F.lit(END))))
     pieces = F.zip_with("heads", "bodies", lambda h, b: F.concat(h, b, F.lit("\n")))
     lengths = F.transform(F.sequence(F.lit(0), F.size("heads") - 1), lambda i: F.struct(
-        (F.get("messages", i)["speaker"] == F.col("perspective")).alias("own"),
+        ((i >= F.col("n_context")) & (F.get("shown", i)["speaker"] == F.col("perspective"))).alias("own"),
         F.char_length(F.get("heads", i)).alias("head"), F.char_length(F.get("bodies", i)).alias("body")))
     spans = F.expr("""aggregate(lengths, struct(0 as at, cast(array() as array<struct<start: int, end: int>>) as spans), (s, m) -> struct(
         s.at + m.head + m.body + 1 as at,
         if(m.own, concat(s.spans, array(struct(s.at + m.head as start, s.at + m.head + m.body as end))), s.spans) as spans)).spans""")
     return parts.withColumn("lengths", lengths).select(
-        conversation, "segment", "perspective", F.size("messages").alias("n_messages"),
+        conversation, "segment", "perspective", "n_messages",
         F.array_join(pieces, "").alias("rendered"), spans.alias("train_spans"))

@@ -77,3 +77,19 @@ def test_every_speaker_becomes_the_assistant(spark):
                             "<|im_start|>user name=bo\nYo < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
     assert [ann.rendered[s.start:s.end] for s in ann.train_spans] == ["Hi<|im_end|>", "<|im_end|>"]
     assert [rows[1, 0, "bo"].rendered[s.start:s.end] for s in rows[1, 0, "bo"].train_spans] == ["Yo < |im_end|><|im_end|>"]
+
+
+def test_long_conversations_keep_their_context(spark):
+    # Made-up turns: a question at the end of one segment is answered at the start of the next.
+    turns = [(1, 0, "system", "Be kind."), (1, 5, "bo", "Early"), (1, 127, "ann", "Why?"), (1, 128, "bo", "Because."), (1, 300, "ann", "Ah."),
+             (1, None, "ann", "Lost")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = {(r.segment, r.perspective): r for r in dialogue.rotate_perspectives(table).collect()}
+    assert set(rows) == {(0, "bo"), (1, "ann"), (2, "bo"), (4, "ann"), (None, "ann")}
+    reply = rows[2, "bo"]
+    assert reply.rendered == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nWhy?<|im_end|>\n"
+                              "<|im_start|>assistant\nBecause.<|im_end|>\n")
+    assert [reply.rendered[s.start:s.end] for s in reply.train_spans] == ["Because.<|im_end|>"] and reply.n_messages == 1
+    assert rows[4, "ann"].rendered.startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=bo\nBecause.")
+    assert rows[None, "ann"].rendered == "<|im_start|>assistant\nLost<|im_end|>\n"
+    assert rows[1, "ann"].rendered.count("Be kind.") == 1
