@@ -2,20 +2,22 @@
 
 Each stage takes what the one before kept.  ``run`` writes every stage's result
 as Parquet under ``spark.checkpoint.dir`` and reads it again, so a lost executor
-costs one stage at most.
+costs one stage at most.  The first stage gives each row a key, by which the
+others tell rows apart whose ids are missing or repeated; the last drops it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundcast.llm import decontamination, mixing, privacy, quality, simhash
-from fundcast.runtime import run_dir, write_table
+from fundcast.runtime import ROW_KEY, run_dir, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules for prose."""
-    return quality.drop_rejected(docs, ("prose", 1))
+    return quality.drop_rejected(docs, ("prose", 1)).withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the mix, with the words taken of each."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs).drop(ROW_KEY)
 
 
 STAGES = [

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from fundcast.runtime import run_dir, write_table
+from fundcast.runtime import ROW_KEY, run_dir, with_row_key, write_table
 
 #: Words are runs of ASCII letters and digits and of any character beyond ASCII; matched on lower-cased UTF-8.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -145,18 +145,20 @@ def find_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
         "text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = -(-size * 5 // (4 * automaton_bytes)) or 1
+    # Only parts found in several passes must be told apart by row.
+    docs, key = (with_row_key(docs), [F.col(ROW_KEY).alias("_key")]) if shards > 1 else (docs, [])
     passes = []
     for shard in range(shards):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).collect()
         automaton = spark.sparkContext.broadcast(SuffixAutomaton([(r.item, bytes(r.text)) for r in part], window))
-        found = docs.select(F.col(id_col), _matcher(automaton)(F.col(text_col).cast("binary")).alias("m"))
-        passes.append(found.select(id_col, "m.*"))
+        found = docs.select(*key, F.col(id_col), _matcher(automaton)(F.col(text_col).cast("binary")).alias("m"))
+        passes.append(found.select(*found.columns[:-1], "m.*"))
     if shards == 1:
         return passes[0]
     out = run_dir(spark, "test-items")
     for shard, found in enumerate(passes):
         found.write.parquet(f"{out}/shard={shard}")
-    both = spark.read.parquet(out).groupBy(id_col).agg(
+    both = spark.read.parquet(out).groupBy("_key", id_col).agg(
         F.first("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list(F.arrays_zip("starts", "ends")))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
     merged = F.expr("""aggregate(spans, cast(array() as array<struct<starts: bigint, ends: bigint>>), (done, s) ->
@@ -184,18 +186,19 @@ def _without_words(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Se
     return pd.Series([cut(*row) for row in zip(text, starts, ends)])
 
 
-def remove_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 10,
+def remove_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text", window: int = 10,
                       max_coverage: float = 0.5) -> DataFrame:
     """The documents without the passages of test items; those covered by more than ``max_coverage`` are dropped.
 
     Other documents and columns stay as they are, NULL texts included.
     """
-    found = find_test_items(docs, items, id_col, text_col, window=window)
+    columns, docs = docs.columns, with_row_key(docs)
+    found = find_test_items(docs, items, ROW_KEY, text_col, window=window)
     hits = write_table(found.where(F.size("starts") > 0).select(
-        F.col(id_col).alias("_id"), "starts", "ends", (hit_words(F.col("starts"), F.col("ends")) / F.col("n_words")).alias("_share")),
+        F.col(ROW_KEY).alias("_id"), "starts", "ends", (hit_words(F.col("starts"), F.col("ends")) / F.col("n_words")).alias("_share")),
         run_dir(docs.sparkSession, "test-item-spans"))
-    joined = docs.join(hits, docs[id_col] == hits["_id"], "left").where(F.coalesce("_share", F.lit(0.0)) <= max_coverage)
+    joined = docs.join(hits, docs[ROW_KEY] == hits["_id"], "left").where(F.coalesce("_share", F.lit(0.0)) <= max_coverage)
     clean = F.when(F.col("_id").isNull(), F.col(text_col)).otherwise(
         _without_words(F.coalesce(text_col, F.lit("")), F.coalesce("starts", F.array().cast("array<bigint>")),
                        F.coalesce("ends", F.array().cast("array<bigint>"))))
-    return joined.select(*[clean.alias(c) if c == text_col else docs[c] for c in docs.columns])
+    return joined.select(*[clean.alias(c) if c == text_col else docs[c] for c in columns])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.llm.words import word_count
-from fundcast.runtime import run_dir, write_table
+from fundcast.runtime import ROW_KEY, run_dir, with_row_key, write_table
 
 
 @dataclass(frozen=True)
@@ -34,35 +34,36 @@ class Mix:
 
 
 def mix_sources(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source") -> DataFrame:
+                source_col: str = "source", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``size``, ``source_size``, ``target`` (of its source), ``taken`` and how it is taken.
 
     ``taken`` words are ``copies`` whole copies plus the first ``extra_words``
     words once more.  NULL and empty texts have size 0 and give nothing; rows
-    without a source form a source of their own.
+    without a source form a source of their own.  Rows without an id are placed
+    by their text.  Columns in ``keep`` are passed on and order rows of one id.
     """
     spark = docs.sparkSession
     out = run_dir(spark, "mix")
-    sizes = write_table(docs.select(F.col(id_col), F.col(source_col).alias("source"),
+    place = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(mix.seed), F.col(text_col))).otherwise(F.xxhash64(F.lit(mix.seed), F.col(id_col)))
+    sizes = write_table(docs.select(F.col(id_col), *keep, place.alias("place"), F.col(source_col).alias("source"),
                                     word_count(F.col(text_col)).alias("size")), f"{out}/sizes")
     targets = write_table(source_targets(sizes, mix), f"{out}/targets")
-    order = F.xxhash64(F.lit(mix.seed), F.col(id_col))
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     placed = sizes.join(targets, same(sizes, targets)).select(
-        id_col, sizes["source"], "size", "source_size", "target", "source_blocks", "shards",
-        F.pmod(order, "shards").alias("shard"), order.alias("place"))
+        id_col, *keep, sizes["source"], "size", "source_size", "target", "source_blocks", "shards",
+        F.pmod("place", "shards").alias("shard"), "place")
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_blocks").alias("seats"))
     quotas = sainte_lague(shards, ["source"], "shard", "shard_size", "seats")
-    in_shard = Window.partitionBy("source", "shard").orderBy("place", id_col)
+    in_shard = Window.partitionBy("source", "shard").orderBy("place", id_col, "size", *keep)
     before = F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     laid = placed.withColumn("before", before).alias("d").join(
         quotas.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d.shard") == F.col("q.shard")))
     words = F.least(F.col("blocks") * mix.block_words, F.col("shard_size") * mix.max_repeats)
-    taken = laid.select(F.col(f"d.{id_col}"), "size", "source_size", "target", "before", "shard_size", words.alias("words")).select(
-        id_col, "size", "source_size", "target",
+    taken = laid.select(F.col(f"d.{id_col}"), *keep, "size", "source_size", "target", "before", "shard_size", words.alias("words")).select(
+        id_col, *keep, "size", "source_size", "target",
         F.expr("if(shard_size = 0, 0, words div shard_size)").cast("long").alias("copies"),
         F.expr("if(shard_size = 0, 0, least(size, greatest(0, words % shard_size - before)))").cast("long").alias("extra_words"))
-    return taken.select(id_col, "size", "source_size", "target",
+    return taken.select(id_col, *keep, "size", "source_size", "target",
                         (F.col("copies") * F.col("size") + F.col("extra_words")).alias("taken"), "copies", "extra_words")
 
 
@@ -124,6 +125,7 @@ def sainte_lague(parties: DataFrame, group: list[str], party: str, weight: str,
 
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """The documents that the mix takes words from, with all their columns and how they are taken."""
-    takes = mix_sources(docs, mix).where("taken > 0")
-    clash = [c for c in takes.columns if c != "doc_id" and c in docs.columns]
-    return docs.drop(*clash).join(takes, "doc_id")
+    rows = with_row_key(docs)
+    takes = mix_sources(rows, mix, keep=(ROW_KEY,)).where("taken > 0").drop("doc_id")
+    added = [c for c in takes.columns if c != ROW_KEY]
+    return rows.drop(*added).join(takes, ROW_KEY).select(*[c for c in docs.columns if c not in added], *added)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.runtime import run_dir, write_table
+from fundcast.runtime import ROW_KEY, run_dir, with_row_key, write_table
 
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _LUHN = """aggregate(sequence(1, length(digits)), 0, (s, i) -> s + if((length(digits) - i) % 2 = 0,
@@ -170,21 +170,22 @@ def telling_terms(docs: DataFrame, found: DataFrame, holders: DataFrame, text_co
         F.col("disclosure") >= rule.generalise_from)
 
 
-def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule: Disclosure = Disclosure()) -> DataFrame:
+def sanitise(docs: DataFrame, text_col: str = "text", rule: Disclosure = Disclosure()) -> DataFrame:
     """The documents with identifiers replaced by their kind (``[EMAIL]``) and disclosing words generalised or removed.
 
     Texts without any, NULL ones included, and all other columns stay as they are.
     """
-    spans = personal_spans(docs, id_col, text_col, rule)
+    columns, docs = docs.columns, with_row_key(docs)
+    spans = personal_spans(docs, ROW_KEY, text_col, rule)
     labelled = [F.transform(k.name, _labelled(lambda s, label=f"[{k.name.upper()}]": F.lit(label))) for k in KINDS]
     words = F.transform("term", _labelled(lambda s: F.when(s["disclosure"] >= rule.remove_from, "").otherwise("[WORD]")))
     masks = write_table(
-        spans.select(F.col(id_col).alias("_id"), F.aggregate(F.array_sort(F.concat(*labelled, words)), _no_spans(), _disjoint).alias("_mask"))
+        spans.select(F.col(ROW_KEY).alias("_id"), F.aggregate(F.array_sort(F.concat(*labelled, words)), _no_spans(), _disjoint).alias("_mask"))
         .where(F.size("_mask") > 0), run_dir(docs.sparkSession, "masks"))
-    joined = docs.join(masks, docs[id_col] == masks["_id"], "left").withColumn("_text", docs[text_col])
+    joined = docs.join(masks, docs[ROW_KEY] == masks["_id"], "left").withColumn("_text", docs[text_col])
     clean = _replaced("_text", "_mask", "s.label")
     return joined.select(*[F.when(F.col("_id").isNull(), docs[c]).otherwise(clean).alias(c) if c == text_col else docs[c]
-                           for c in docs.columns])
+                           for c in columns])
 
 
 def _labelled(label: Callable[[Column], Column]) -> Callable[[Column], Column]:

@@ -13,6 +13,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Tells the rows of a table apart where ids may be missing or repeated.
+ROW_KEY = "_row_key"
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -51,5 +55,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a unique ``ROW_KEY`` for every row; written if it had none, so that every later read sees the same keys."""
+    if ROW_KEY in df.columns:
+        return df
+    return write_table(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), run_dir(df.sparkSession, "keyed"))
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"

@@ -271,6 +271,19 @@ def test_whole_licenses_in_any_wrapping(spark):
     assert {r.doc_id: r.text_license for r in rows} == {i: name for i, (_, name) in enumerate(cases)}
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_handled_like_others(spark):
+    # Made-up address and benchmark item.
+    text = "reach me at zed@mail.example today " + " ".join(f"w{i}" for i in range(12)) + " and " + "more " * 40
+    docs = spark.createDataFrame([(i, text, "s", 7, "kept") for i in (None, None, 1, 1)], SCHEMA)
+    items = spark.createDataFrame([(1, " ".join(f"w{i}" for i in range(12)))], "item_id long, text string")
+    clean = privacy.sanitise(decontamination.remove_test_items(docs, items))
+    assert clean.columns == docs.columns
+    assert [("[EMAIL]" in r.text, "w5" in r.text) for r in clean.collect()] == [(True, False)] * 4
+    mixed = mixing.mixed_documents(docs, mixing.Mix(epochs=2)).collect()
+    assert sorted(str(r.doc_id) for r in mixed) == ["1", "1", "None", "None"]
+    assert len(decontamination.find_test_items(docs, items.union(items), automaton_bytes=40).collect()) == 4
+
+
 def test_empty_table(spark):
     empty = documents(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
