@@ -18,12 +18,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from fundcast.llm.components import connected_components
-from fundcast.runtime import run_dir, write_table
+from fundcast.runtime import ROW_KEY, run_dir, with_row_key, write_table
 
 ALL_BITS = (1 << 64) - 1
 #: Bits in which linked fingerprints may differ.
@@ -156,27 +156,39 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
+def _linked(docs: DataFrame, own: Column, text_col: str, shingle_words: int) -> DataFrame:
+    """One row per document: ``own``, ``fingerprint`` and ``first``, the smallest ``own`` that it is linked to.
+
+    Fingerprints are linked, not ids, so ids may be missing or repeated.
+    """
+    out = run_dir(docs.sparkSession, "near-duplicates")
+    prints = write_table(docs.select(
+        own.alias("own"), _simhash(F.col(text_col).cast("binary"), F.lit(shingle_words)).alias("fingerprint")), f"{out}/fingerprints")
+    nodes = write_table(prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("own").alias("first")), f"{out}/nodes")
+    merged = connected_components(similar_fingerprints(nodes.select("node", F.col("node").alias("fingerprint"))))
+    members = write_table(nodes.join(merged, "node", "left").select(
+        F.col("node").alias("fingerprint"), F.coalesce("component", "node").alias("component"), "first"), f"{out}/members")
+    smallest = members.groupBy("component").agg(F.min("first").alias("first"))
+    return prints.join(members.drop("first").join(smallest, "component"), "fingerprint").select("own", "fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """One row per document: ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id it is linked to.
 
     NULL, empty and blank texts share fingerprint zero and are linked like any
-    other.  A row without an id takes the component of its fingerprint.
+    other.  ``component_id`` is NULL where no linked row has an id.
     """
-    out = run_dir(docs.sparkSession, "near-duplicates")
-    prints = write_table(docs.select(
-        F.col(id_col), _simhash(F.col(text_col).cast("binary"), F.lit(shingle_words)).alias("fingerprint")), f"{out}/fingerprints")
-    nodes = write_table(prints.groupBy("fingerprint").agg(F.min(id_col).alias("node")), f"{out}/nodes")
-    merged = connected_components(similar_fingerprints(nodes.where("node is not null")))
-    classes = nodes.join(merged, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "fingerprint").select(
-        id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+    return _linked(docs, F.col(id_col), text_col, shingle_words).select(
+        F.col("own").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
-    """The documents without their near duplicates: of each linked group, the row with the smallest id stays.
+    """The documents without their near duplicates: of each linked group, one row with the smallest id stays.
 
-    Rows without an id are kept.
+    Rows without an id come last, and of several rows with one id the first stays.
     """
-    classes = near_duplicates(docs, id_col, text_col, shingle_words)
-    copies = write_table(classes.where(F.col(id_col) != F.col("component_id")).select(id_col), run_dir(docs.sparkSession, "copies"))
-    return docs.join(copies, id_col, "left_anti")
+    rows = with_row_key(docs)
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(ROW_KEY).alias("key"))
+    copies = write_table(_linked(rows, order, text_col, shingle_words).where("own.key != first.key").select(
+        F.col("own.key").alias(ROW_KEY)), run_dir(docs.sparkSession, "copies"))
+    return rows.join(copies, ROW_KEY, "left_anti").select(*docs.columns)

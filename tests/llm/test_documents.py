@@ -111,6 +111,16 @@ def test_near_duplicates(spark, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(classes(prints)))
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(5, "a b c d"), (5, "a b c d"), (5, "quite another text"), (1, "quite another text"), (None, "a b c d"), (None, "no id here"),
+            (None, "no id here")]
+    docs = spark.createDataFrame([(i, t, "s", 7, "kept") for i, t in rows], SCHEMA)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == [
+        ("1", "quite another text"), ("5", "a b c d"), ("None", "no id here")]
+
+
 @pytest.mark.parametrize("tree_size", [1000, 4])
 def test_dense_fingerprints_lose_no_link(spark, tree_size):
     rng = random.Random(3)
