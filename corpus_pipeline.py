@@ -17,7 +17,7 @@ from fundcast.runtime import ROW_KEY, run_dir, write_table
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules for prose."""
-    return quality.drop_rejected(docs, ("prose", 1)).withColumn(ROW_KEY, F.monotonically_increasing_id())
+    return quality.drop_rejected(docs, ("prose", 2)).withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

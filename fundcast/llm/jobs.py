@@ -27,7 +27,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     failures = F.col("failures")
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          quality.rejected_by(failures, ("base", 1)).alias("base_failed"),
-                         (~quality.rejected_by(failures, ("prose", 1))).alias("kept"), "failures")
+                         (~quality.rejected_by(failures, ("prose", 2))).alias("kept"), "failures")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

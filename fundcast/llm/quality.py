@@ -42,6 +42,8 @@ RULES = [
 POLICIES = {
     ("base", 1): ["few_words", "repeated_words"],
     ("prose", 1): [r.name for r in RULES],
+    # Length alone says nothing against a text.
+    ("prose", 2): [r.name for r in RULES if r.name != "many_words"],
 }
 
 

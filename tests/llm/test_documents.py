@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fundcast.llm import decontamination, licenses, mixing, passages, privacy, quality, simhash
+from fundcast.llm import decontamination, jobs, licenses, mixing, passages, privacy, quality, simhash
 from fundcast.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -57,6 +57,13 @@ def test_policy_and_ablation(spark, texts):
         assert (r.rejected, r.rejected_alone) == (sum(bool(f & bit) for f in rows), sum(f == bit for f in rows))
 
 
+def test_prose_may_be_of_any_length(spark, tmp_path):
+    text = "\n".join(f"word{i} stands here" for i in range(340000))
+    documents(spark, [text, "too short"]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in jobs.document_quality(spark, str(tmp_path)).collect()}
+    assert rows[0].n_words > 1000000 and rows[0].failures == 4 and rows[0].kept and not rows[1].kept
+
+
 def test_apportionment_by_highest_quotients(spark):
     rng = random.Random(1)
     rows = [(g, p, rng.choice([0, 1, rng.randint(1, 99), rng.randint(1, 10**6)]), 17 * g) for g in range(12) for p in range(g * 2 + 1)]
