@@ -1,11 +1,15 @@
-"""The corpus operators applied to the tables of a data folder: ``documents``, ``pages``, ``benchmark``, ``conversations``."""
+"""The corpus operators applied to the tables of a data folder: ``documents``, ``pages``, ``benchmark``, ``conversations``, ``embeddings``."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundcast.llm import decontamination, dialogue, licenses, mixing, passages, privacy, quality, simhash, urls, warc
+from fundcast.llm import (alignment, decontamination, dialogue, licenses, mixing, packing, passages, privacy, quality, simhash, urls,
+                          vector_codes, warc)
+from fundcast.runtime import run_dir, write_table
 
 #: URL rules as (host, path, verdict).
 URL_RULES = [
@@ -87,3 +91,28 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation rendered from the perspective of each speaker in it."""
     return dialogue.rotate_perspectives(_table(spark, data_dir, "conversations"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of every embedding in 16 codebooks trained on all of them, and its squared error, also summed by label."""
+    usable = vector_codes.usable_vectors(_table(spark, data_dir, "embeddings"), parts=16)
+    books = vector_codes.train_codebooks(usable, parts=16, entries=64, rounds=2)
+    codes = write_table(vector_codes.encode_vectors(usable, books, ["vec_id", "label"]), run_dir(spark, "vector-codes"))
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of"])).select(
+        "vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of a document's tokens lies in training sequences of 2048 tokens."""
+    packed = packing.pack_texts(_table(spark, data_dir, "documents"), capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers group over each document, and how usual their links are in the corpus."""
+    aligned = alignment.align_tokens(_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
