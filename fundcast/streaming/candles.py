@@ -3,8 +3,8 @@
 * ``CloseStore`` upserts batches of daily bars into the stored closes keyed by
   (instrument_token, trade_date): the bar from the later request window wins
   and equal ones change nothing, so any batching, order or rerun ends in the
-  table that stitching all bars at once gives.  Batch names go to the
-  ledger; a restarted job skips batches already committed.
+  table that stitching all bars at once gives.  Each request window is recorded
+  with a digest of its bars: it is merged again only if other bars landed in it.
 * ``minute_to_daily_stream`` rolls intraday bars up to one daily bar per
   instrument and exchange-local day.  A bar may be delivered more than once
   (overlapping request windows, replays); the day's bars are kept in
@@ -32,7 +32,7 @@ from fundcast.runtime import run_dir
 from fundcast.sources.candles import BAR_COLUMNS, bar_order, with_trade_date
 from fundcast.sources.tables import read_table, stream_table
 from fundcast.streaming.changelog import ChangelogSink
-from fundcast.streaming.versioned import VersionedTable
+from fundcast.streaming.upserts import UpsertTable
 
 CLOSE_SCHEMA = T.StructType([
     T.StructField("instrument_token", T.LongType()),
@@ -45,7 +45,12 @@ CLOSE_SCHEMA = T.StructType([
     T.StructField("request_from", T.DateType()),
     T.StructField("candle_ts", T.TimestampType()),
 ])
-BATCH_LEDGER = T.StructType([T.StructField("batch", T.StringType())])
+WINDOW_RECORD = T.StructType([
+    T.StructField("instrument_token", T.LongType()),
+    T.StructField("request_from", T.DateType()),
+    T.StructField("bars", T.LongType()),
+    T.StructField("digest", T.DecimalType(38, 0)),
+])
 CLOSE_COLUMNS = ["instrument_token", "trade_date", *BAR_COLUMNS]
 
 
@@ -62,14 +67,16 @@ class CloseStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, root, CLOSE_SCHEMA, "trade_date", BATCH_LEDGER)
+        self.table = UpsertTable(spark, root, CLOSE_SCHEMA, WINDOW_RECORD, _latest_bar)
 
-    def merge(self, batch_name: str, candles: DataFrame) -> bool:
-        """Upsert the daily bars of one batch; False when a batch of that name was merged before."""
-        daily = candles.filter(F.col("interval") == "day").withColumn("batch", F.lit(batch_name))
-        members = self.spark.createDataFrame([(batch_name,)], BATCH_LEDGER)
-        return self.table.merge(batch_name, members, daily, with_trade_date, _latest_bar)
+    def merge(self, candles: DataFrame) -> bool:
+        """Upsert the daily bars of every request window that holds other bars than when it was last merged; False if none does."""
+        daily = candles.filter(F.col("interval") == "day")
+        digest = F.sum(F.xxhash64("candle_ts", *BAR_COLUMNS).cast("decimal(20,0)"))
+        windows = daily.groupBy("instrument_token", "request_from").agg(
+            F.count("*").alias("bars"), digest.cast("decimal(38,0)").alias("digest"))
+        return self.table.merge(windows, lambda new: with_trade_date(daily.join(
+            new.select("instrument_token", "request_from"), ["instrument_token", "request_from"], "left_semi")))
 
     def read(self) -> DataFrame:
         return self.table.read().select(*CLOSE_COLUMNS)
@@ -190,9 +197,7 @@ def stream_minute_bars_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candle_close_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The daily closes stored at ``root`` after merging the bars of ``price_candles``, one request window a batch."""
-    daily = read_table(spark, data_dir, "price_candles").filter(F.col("interval") == "day")
+    """The daily closes stored at ``root`` after merging the bars of ``price_candles`` that landed since the last merge."""
     store = CloseStore(spark, root or run_dir(spark, "close_store"))
-    for window in daily.select("request_from").distinct().orderBy("request_from").collect():
-        store.merge(f"bars-{window.request_from}", daily.filter(F.col("request_from") == window.request_from))
+    store.merge(read_table(spark, data_dir, "price_candles"))
     return store.read()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from fundcast.plans import funds, market
 from fundcast.sources.tables import read_table
-from fundcast.streaming.candles import CloseStore
+from fundcast.streaming.candles import CloseStore, candle_close_upsert
 from fundcast.streaming.nav import NavHistoryStore, nav_history_incremental_merge
 
 from helpers import assert_same_rows
@@ -25,30 +26,35 @@ def test_close_store_later_window_wins_in_any_order(spark, scratch):
     early = [(1, "day", dt.date(2019, 1, 1), dt.date(2024, 1, 2), ts, 1.0, 2.0, 0.5, 1.5, 10)]
     late = [(1, "day", dt.date(2024, 1, 2), dt.date(2029, 1, 1), ts, 1.1, 2.1, 0.6, None, 11),
             (2, "day", dt.date(2024, 1, 2), dt.date(2029, 1, 1), ts, 3.0, 3.0, 3.0, 0.0, None)]
-    for order, root in ((["late", "early"], "a"), (["early", "late"], "b")):
-        store = CloseStore(spark, f"{scratch}/{root}")
-        batches = {"early": _bars(spark, early), "late": _bars(spark, late)}
-        for name in order:
-            assert store.merge(name, batches[name])
-        assert not CloseStore(spark, f"{scratch}/{root}").merge(order[0], batches[order[0]])
+    for root, batches in (("a", [late, early]), ("b", [early, late])):
+        for batch in batches:
+            assert CloseStore(spark, f"{scratch}/{root}").merge(_bars(spark, batch))
+            assert not CloseStore(spark, f"{scratch}/{root}").merge(_bars(spark, batch))
         out = {r["instrument_token"]: r for r in CloseStore(spark, f"{scratch}/{root}").read().collect()}
         assert out[1]["close"] is None and out[1]["volume"] == 11
         assert out[2]["close"] == 0.0
 
 
-def test_close_store_resumes_after_stop_before_commit(spark, scratch, small_dir):
+def test_bars_that_land_later_in_a_known_window_are_merged(spark, scratch):
+    window = dt.date(2020, 1, 1), dt.date(2024, 12, 31)
+    bars = [(t, "day", *window, dt.datetime(2024, m, 2, 3, 45), 1.0, 1.0, 1.0, float(m), 1) for t in (1, 2) for m in (1, 2, 3)]
+    for landed in (bars[:1], bars[:4], bars):
+        _bars(spark, landed).write.mode("overwrite").parquet(f"{scratch}/price_candles.parquet")
+        stored = candle_close_upsert(spark, scratch, f"{scratch}/closes").collect()
+        assert {(r.instrument_token, r.trade_date.month, r.close) for r in stored} == {(b[0], b[4].month, b[8]) for b in landed}
+    # Only what changed was merged again.
+    assert spark.read.parquet(f"{scratch}/closes/rows").count() == 1 + 4 + 3
+
+
+def test_close_store_resumes_after_stop_before_record(spark, scratch, small_dir):
     candles = read_table(spark, small_dir, "price_candles")
-    first = candles.filter(F.year("candle_ts") < 2025)
-    second = candles.filter(F.year("candle_ts") >= 2025)
-    root = f"{scratch}/closes"
-    CloseStore(spark, root).merge("first", first)
-    # A stop after writing a version's files but before its commit record: the folder is left behind.
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/v00000002-stopped/data/month=202501")
-    spark.createDataFrame([("second", "v00000002-stopped")], "batch string, folder string").write.parquet(
-        f"{root}/v00000002-stopped/ledger")
-    restarted = CloseStore(spark, root)
-    assert restarted.merge("second", second)
-    assert not restarted.merge("first", first)
+    store = CloseStore(spark, f"{scratch}/closes")
+    store.merge(candles.filter(F.year("candle_ts") < 2025))
+    # A stop after writing a batch's rows but before its record: the rows are there already.
+    store.table.read().limit(100).write.mode("append").parquet(f"{scratch}/closes/rows")
+    restarted = CloseStore(spark, f"{scratch}/closes")
+    assert restarted.merge(candles)
+    assert not restarted.merge(candles)
     expected = market.stitch_daily_closes(spark, small_dir).toPandas()
     assert_same_rows(restarted.read().toPandas(), expected, ["instrument_token", "trade_date"])
 
@@ -59,20 +65,19 @@ def test_nav_merge_equals_one_pass_history(spark, scratch, small_dir):
     master = funds.scheme_master(read_table(spark, small_dir, "scheme_catalog"), read_table(spark, small_dir, "broker_funds"))
     for i in range(2):
         part = fetches.filter(F.pmod(F.col("fetch_id"), F.lit(3)) == i)
-        assert NavHistoryStore(spark, f"{scratch}/nav").merge(f"part-{i}", part, master)
-        assert not NavHistoryStore(spark, f"{scratch}/nav").merge(f"part-{i}", part, master)
+        assert NavHistoryStore(spark, f"{scratch}/nav").merge(part, master)
+        assert not NavHistoryStore(spark, f"{scratch}/nav").merge(part, master)
     got = nav_history_incremental_merge(spark, small_dir, f"{scratch}/nav").toPandas()
     assert_same_rows(got.drop(columns=["fetched_at"]), expected, ["scheme_code", "nav_date"])
 
 
-def test_merge_rewrites_only_the_months_of_its_batch(spark, scratch):
-    window = dt.date(2020, 1, 1), dt.date(2024, 12, 31)
-    bars = [(1, "day", *window, dt.datetime(2024, m, 2, 3, 45), 1.0, 1.0, 1.0, float(m), 1) for m in (1, 2, 3)]
-    store = CloseStore(spark, f"{scratch}/closes")
-    store.merge("first", _bars(spark, bars))
-    before = store.table.manifest()
-    store.merge("february", _bars(spark, [(2, *bars[1][1:])]))
-    after = store.table.manifest()
-    assert set(after) == {202401, 202402, 202403}
-    assert [m for m in after if after[m] != before[m]] == [202402]
-    assert store.read().count() == 4
+def test_history_arrives_when_its_scheme_joins_the_master(spark, scratch):
+    # Made-up responses of two schemes, of which the master knows one at first.
+    fetches = spark.createDataFrame([(i, i, 200, dt.datetime(2024, 1, 13), json.dumps(
+        {"meta": {"scheme_code": i}, "data": [{"date": "12-01-2024", "nav": "10.0"}], "status": "SUCCESS"})) for i in (1, 2)],
+        "fetch_id long, scheme_code long, http_status int, fetched_at timestamp, body string").withColumns(
+        {"error": F.lit(None).cast("string"), "request_url": F.lit("u")})
+    store = NavHistoryStore(spark, f"{scratch}/nav")
+    for known in ([1], [1, 2]):
+        assert store.merge(fetches, spark.createDataFrame([(i,) for i in known], "scheme_code long"))
+        assert sorted(r.scheme_code for r in store.read().collect()) == known
