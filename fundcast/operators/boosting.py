@@ -1,43 +1,34 @@
-"""Gradient-boosted regression trees over the pooled feature table (MLlib).
-
-One model is trained on the rows of all series together, so training is
-distributed by MLlib's binned tree builder rather than per series.  Early
-stopping uses a held-out validation slice: every prefix of the ensemble is
-scored with ``evaluateEachIteration`` (one pass per trained model), and the
-ensemble is grown in doubling chunks until the best round is followed by
-``patience`` rounds without improvement, or the round cap is reached.  The
-kept model is refitted with exactly the best number of rounds; with a fixed
-seed its trees equal the first trees of the longer run.
+"""Gradient-boosted regression trees over the pooled feature table.
+
+One model is trained on the rows of all series together.  The rows stay spread
+over the tasks of one barrier stage, which runs all rounds: in each step a task
+bins its own rows, and the tasks exchange only their histograms.  An exchange
+takes about a second whatever the size of the table, one for each level of a
+tree; up to ``ROWS_PER_TASK`` rows there is one task and no exchange.  The stage
+needs a free core for each of its tasks at once; if an executor is lost, it
+starts again.
 """
 
 from __future__ import annotations
 
-import math
+from base64 import b64decode, b64encode
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import BarrierTaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fundcast.kernels.boosting import BoostParams, Trees, grow
 from fundcast.operators.features import FEATURE_ORDER, SIZES
+from fundcast.runtime import write_table
 
-
-@dataclass(frozen=True)
-class BoostParams:
-    max_depth: int = 5
-    step_size: float = 0.01
-    subsampling_rate: float = 0.8
-    feature_subset: str = "0.8"
-    max_bins: int = 256
-    max_rounds: int = 10_000
-    patience: int = 50
-    first_chunk: int = 51
-    seed: int = 42
-
-
-def with_vector(df: DataFrame, array_col: str = "features", out: str = "fv") -> DataFrame:
-    return df.withColumn(out, array_to_vector(F.col(array_col)))
+#: Rows of one training task, roughly.
+ROWS_PER_TASK = 500_000
 
 
 def validation_flag(df: DataFrame, keys: list[str], ts: str, frac: float = 0.1) -> DataFrame:
@@ -47,133 +38,122 @@ def validation_flag(df: DataFrame, keys: list[str], ts: str, frac: float = 0.1)
     return df.withColumn("is_valid", F.row_number().over(w) <= F.bround(F.lit(frac) * n, 0))
 
 
-def _regressor(p: BoostParams, rounds: int) -> GBTRegressor:
-    return GBTRegressor(featuresCol="fv", labelCol="label", predictionCol="prediction", lossType="squared",
-                        maxDepth=p.max_depth, stepSize=p.step_size, subsamplingRate=p.subsampling_rate,
-                        featureSubsetStrategy=p.feature_subset, maxBins=p.max_bins, maxIter=rounds, seed=p.seed)
-
-
 @dataclass
 class BoostRun:
-    model: GBTRegressionModel
+    """The kept ``model`` and the validation error after every round trained; ``best_round`` counts from 1, 0 without training rows."""
+
+    model: Trees
     valid_rmse: list[float]
     best_round: int
-    rounds_trained: int
 
 
-def stopping_round(errors: list[float], patience: int) -> tuple[int, int]:
-    """Best round and last round (from 1) of training that stops after ``patience`` rounds without improvement.
+def fit_trees(rows: DataFrame, keys: list[str], path: str, p: BoostParams = BoostParams()) -> BoostRun:
+    """Train on the rows of ``rows`` (``features``, ``label``, ``is_valid``) that are not for validation; keep the best round.
 
-    Errors are looked at in order, so a better round beyond the stop is never seen.
+    ``keys`` tell rows apart, so that a row is sampled in the same rounds
+    wherever it lies.  The trees are written to ``path``, one row each.
     """
-    best = 0
-    for i, error in enumerate(errors):
-        if error < errors[best]:
-            best = i
-        if i - best >= patience:
-            return best + 1, i + 1
-    return best + 1, len(errors)
-
-
-def fit_with_early_stopping(train: DataFrame, valid: DataFrame, p: BoostParams = BoostParams()) -> BoostRun:
-    """Train, score each round on ``valid``, and keep the best round (patience-based stopping)."""
-    train = train.select("fv", "label")
-    valid = valid.select("fv", "label")
-    rounds = min(p.first_chunk, p.max_rounds)
-    while True:
-        model = _regressor(p, rounds).fit(train)
-        curve = [math.sqrt(max(v, 0.0)) for v in model.evaluateEachIteration(valid, "squared")]
-        best, last = stopping_round(curve, p.patience)
-        if last - best >= p.patience or rounds >= p.max_rounds:
-            break
-        rounds = min(rounds * 2, p.max_rounds)
-    kept = model if best == len(curve) else _regressor(p, best).fit(train)
-    return BoostRun(kept, curve[:last], best, last)
-
-
-def rmse(df: DataFrame, actual: str = "label", pred: str = "prediction") -> Column:
-    e = F.col(actual) - F.col(pred)
-    return F.sqrt(F.avg(e * e))
+    width = len(FEATURE_ORDER)
+    shares = [i / p.bins for i in range(1, p.bins)]
+    quantiles = rows.where("NOT is_valid").agg(*[F.percentile_approx(F.get("features", F.lit(i)), shares) for i in range(width)]).first()
+    cuts = [np.unique(np.array(q or [], float)) for q in quantiles]
+    tasks = min(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context = BarrierTaskContext.get()
+
+        def total(part: np.ndarray) -> np.ndarray:
+            if tasks == 1:
+                return part
+            parts = context.allGather(b64encode(part.astype(float).tobytes()).decode())
+            return sum(np.frombuffer(b64decode(text)) for text in parts).reshape(part.shape)
+
+        parts = [(np.zeros((0, width)), np.zeros(0), np.zeros(0, bool), np.zeros(0, np.uint64))]
+        for batch in batches:
+            features, label, is_valid, key = (c.flatten() if c.type.num_fields else c for c in batch.columns)
+            parts.append((features.to_numpy(zero_copy_only=False).reshape(-1, width), label.to_numpy(zero_copy_only=False),
+                          is_valid.to_numpy(zero_copy_only=False), key.to_numpy().view(np.uint64)))
+        x, y, valid, key = map(np.concatenate, zip(*parts))
+        order = np.argsort(key)
+        trees, errors = grow(x[order], y[order], valid[order], key[order], cuts, p, total)
+        if context.partitionId() == 0:
+            yield pa.RecordBatch.from_pydict({
+                "round": pa.array(range(1, len(errors) + 1), pa.int32()), "base": pa.array([trees.base] * len(errors), pa.float64()),
+                "valid_rmse": pa.array(errors, pa.float64()), "feature": pa.array(list(trees.feature), pa.list_(pa.int64())),
+                **{c: pa.array(list(getattr(trees, c)), pa.list_(pa.float64())) for c in ("threshold", "gain", "value")}})
+
+    known = rows.select("features", F.col("label").cast("double"), "is_valid", F.xxhash64(*keys).alias("key"))
+    grown = write_table(known.repartition(tasks).mapInArrow(
+        train, "round int, base double, valid_rmse double, feature array<long>, threshold array<double>, gain array<double>,"
+        " value array<double>", barrier=True), path).orderBy("round").toPandas()
+    if grown.empty:
+        return BoostRun(Trees(np.nan, p.learning_rate, *[np.zeros((0, 1))] * 4), [], 0)
+    trees = Trees(grown["base"][0], p.learning_rate, *[np.stack(grown[c]) for c in ("feature", "threshold", "gain", "value")])
+    best = int(grown["valid_rmse"].fillna(np.inf).argmin()) + 1
+    return BoostRun(trees.first(best), grown["valid_rmse"].tolist(), best)
+
+
+def with_prediction(df: DataFrame, model: Trees, features: str = "features") -> DataFrame:
+    """``df`` with the model's ``prediction``; NULL where a feature is missing."""
+    @F.pandas_udf(T.DoubleType())
+    def predict(x: pd.Series) -> pd.Series:
+        return pd.Series(model.predict(np.array(x.tolist(), float).reshape(len(x), -1)))
+
+    return df.withColumn("prediction", predict(features))
+
+
+def error_removed(model: Trees) -> np.ndarray:
+    """Each feature's share of the squared training error that all splits remove; all 0 if there are none."""
+    removed = np.bincount(model.feature.astype(int).ravel(), model.gain.ravel(), len(FEATURE_ORDER))
+    return removed / (removed.sum() or 1.0)
 
 
 # --------------------------------------------------------------------------- recursive forecasting
 
-def _mean(arr: Column) -> Column:
-    return F.try_divide(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x), F.size(arr))
-
-
-def _std(arr: Column) -> Column:
-    m = _mean(arr)
-    ss = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + (x - m) * (x - m))
-    return F.sqrt(F.try_divide(ss, F.size(arr) - 1))
+def target_features(recent: np.ndarray, total: np.ndarray, count: np.ndarray) -> dict[str, np.ndarray]:
+    """Causal target features of the next month, for many series at once, from their last 12 values, sum and count."""
+    last, before = recent[:, -1], recent[:, -2]
+    change = np.divide(last, before, out=np.ones_like(last), where=before != 0) - 1
+    return {"y_diff": last - before, "y_pct": change, "y_expmean": total / count,
+            **{f"y_lag{k}": recent[:, -k] for k in (1, 2, 3)},
+            **{f"y_roll{n}": recent[:, -n:].mean(axis=1) for n in SIZES},
+            **{f"y_std{n}": recent[:, -n:].std(axis=1, ddof=1) for n in SIZES}}
 
 
-def _tail(arr: Column, n: int) -> Column:
-    """The last ``n`` values; NULL when there are fewer."""
-    return F.when(F.size(arr) >= n, F.slice(arr, -n, n))
+def recursive_forecast(predict: Callable[[np.ndarray], np.ndarray], history: DataFrame, future: DataFrame, keys: list[str],
+                       ts: str = "period_date") -> DataFrame:
+    """Feed each month's prediction back as history for the next one.
 
+    ``predict`` takes rows of features in the model's order.  Each series is one
+    row: its target values and its ``future`` feature rows by ``step``.  A task
+    takes its series through all steps together, in one pass.
 
-def _latest(arr: Column) -> Column:
-    """At most the last 12 values."""
-    return F.slice(arr, F.greatest(F.size(arr) - 11, F.lit(1)), 12)
-
-
-def causal_target_features(hist: Column, total: Column, count: Column) -> dict[str, Column]:
-    """Causal y features for the next month from the last 12 values, their running sum and count."""
-    last1 = F.try_element_at(hist, F.lit(-1))
-    last2 = F.try_element_at(hist, F.lit(-2))
-    out = {
-        "y_diff": last1 - last2,
-        "y_pct": F.try_divide(last1, F.nullif(last2, F.lit(0.0))) - F.lit(1.0),
-        "y_expmean": total / count,
-        "y_lag1": last1,
-        "y_lag2": last2,
-        "y_lag3": F.try_element_at(hist, F.lit(-3)),
-    }
-    for n in SIZES:
-        out[f"y_roll{n}"] = _mean(_tail(hist, n))
-    for n in SIZES:
-        out[f"y_std{n}"] = _std(_tail(hist, n))
-    return out
-
-
-def recursive_forecast(model: GBTRegressionModel, history: DataFrame, future: DataFrame, keys: list[str],
-                       ts: str = "period_date", horizon: int = 60, checkpoint_every: int = 1) -> DataFrame:
-    """Feed each step's prediction back as history for the next step.
-
-    State is one row per series: the last 12 target values, their running
-    sum and count, the future feature rows (an array by step) and the
-    predictions so far.  Each step is one map over the state rows.  Lineage
-    is cut with a reliable checkpoint after every step: the state expressions
-    of consecutive steps would otherwise be inlined into each other and the
-    plan would grow exponentially with the horizon.
-
-    A series whose features are not all known, such as one with too short a
-    history, gets a row per step with a NULL prediction.
+    The change from a value of exactly 0 counts as 0.  A series whose features
+    are not all known, such as one with too short a history, gets a row per step
+    with a NULL prediction.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
-    tail = history.select(*keys, ts, "y").withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 12)
-    hist = tail.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(ts, "y"))).alias("_h"))
-    sums = history.groupBy(*keys).agg(F.sum("y").alias("_sum"), F.count("y").cast("double").alias("_cnt"))
-    future_cols = [c for c in FEATURE_ORDER if not c.startswith("y_")]
-    fut = future.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
-        "step", ts, *future_cols))).alias("_f"))
-    state = hist.join(sums, keys).join(fut, keys).select(
-        *keys, F.transform("_h", lambda e: e["y"]).alias("_hist"), "_sum", "_cnt", "_f",
-        F.array().cast("array<double>").alias("_pred"))
-    for h in range(1, horizon + 1):
-        month = F.element_at(F.col("_f"), h)
-        feats = causal_target_features(F.col("_hist"), F.col("_sum"), F.col("_cnt"))
-        values = F.array(*[(feats[c] if c.startswith("y_") else month[c]).cast("double") for c in FEATURE_ORDER])
-        filled = F.transform("_values", lambda v: F.coalesce(v, F.lit(float("nan"))))
-        scored = model.transform(state.withColumn("_values", values).withColumn("fv", array_to_vector(filled)))
-        p = F.when(~F.exists("_values", lambda v: v.isNull()), F.col("prediction"))
-        state = scored.select(
-            *keys, _latest(F.concat(F.col("_hist"), F.array(p))).alias("_hist"),
-            (F.col("_sum") + p).alias("_sum"), (F.col("_cnt") + 1.0).alias("_cnt"), "_f",
-            F.concat(F.col("_pred"), F.array(p)).alias("_pred"))
-        if h % checkpoint_every == 0 and h < horizon:
-            state = state.checkpoint()
-    out = state.select(*keys, F.posexplode("_pred").alias("_i", "prediction"), "_f")
-    return out.select(*keys, (F.col("_i") + 1).cast("int").alias("step"),
-                      F.element_at(F.col("_f"), F.col("_i") + 1)[ts].alias(ts), "prediction")
+    known = [c for c in FEATURE_ORDER if not c.startswith("y_")]
+    values = history.where("y IS NOT NULL").groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(ts, "y")))["y"].alias("past"))
+    months = future.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(
+        "step", ts, F.array(*[F.col(c).cast("double") for c in known]).alias("x")))).alias("m"))
+    series = values.join(months, keys).select(*keys, "past", F.col("m.step").alias("step"), F.col(f"m.{ts}").alias(ts), F.col("m.x").alias("x"))
+
+    def forecast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            recent = np.array([np.concatenate((np.full(12, np.nan), past))[-12:] for past in batch["past"]]).reshape(-1, 12)
+            total, count = (np.array([f(past) for past in batch["past"]], float) for f in (np.sum, len))
+            steps = batch["step"].map(len).to_numpy()
+            ahead = np.full((len(batch), steps.max(initial=0), len(known)), np.nan)
+            for i, x in enumerate(batch["x"]):
+                ahead[i, :len(x)] = np.stack(x)
+            found = np.empty(ahead.shape[:2])
+            for h in range(ahead.shape[1]):
+                features = target_features(recent, total, count) | dict(zip(known, ahead[:, h].T))
+                found[:, h] = new = predict(np.stack([features[c] for c in FEATURE_ORDER], axis=1))
+                recent, total, count = np.column_stack((recent[:, 1:], new)), total + new, count + 1
+            out = batch[[*keys, "step", ts]].explode(["step", ts])
+            yield out.assign(step=out["step"].astype(int), prediction=np.concatenate([row[:n] for row, n in zip(found, steps)] or [[]]))
+
+    schema = T.StructType([*[series.schema[k] for k in keys], T.StructField("step", T.IntegerType()), T.StructField(ts, T.DateType()),
+                           T.StructField("prediction", T.DoubleType())])
+    return series.mapInPandas(forecast, schema)

@@ -6,7 +6,7 @@ Stages (each region is one series; all regions run together):
     aligned wide panel --date split--> ARIMAX training rows --per region--> parameters
     parameters + test regressors --> holdout forecasts; + forecast regressors --> 60-month intervals
     aligned panel --causal features--> fraction split --> pooled GBT (early stopping on a validation slice)
-    GBT + future features --recursive, one map per step--> 60-month forecasts
+    GBT + future features --recursive, all steps in one pass--> 60-month forecasts
     all three models scored on the same holdout months --> comparison and winner
 
 The imputed panel is written once per job and read back, so the expensive
@@ -15,6 +15,8 @@ STL pass is not recomputed by the several branches that use it.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from fundcast.operators import arima as A
 from fundcast.operators import boosting as B
 from fundcast.operators import decompose as Dc
 from fundcast.operators import periods as Pr
+from fundcast.operators.diagnostics import pearson_screen
 from fundcast.operators.features import FEATURE_ORDER, REGRESSOR_COLUMNS, feature_array, forecast_features, fraction_split, series_features
 from fundcast.plans import macro as M
 from fundcast.runtime import run_dir, table_path, write_table
@@ -135,19 +138,14 @@ class Study:
         split = fraction_split(self.features("causal"), KEYS, "period_date", 0.9)
         return split.select(*KEYS, "period_date", feature_array().alias("features"), F.col("y").alias("label"), "split")
 
-    def boost_run(self) -> B.BoostRun:
-        if "_boost" not in self._cache:
-            train = B.validation_flag(self.assembled().filter(F.col("split") == "train"), KEYS, "period_date", 0.1)
-            train = B.with_vector(self._once("gbt_training_rows", lambda: train))
-            run = B.fit_with_early_stopping(train.filter(~F.col("is_valid")), train.filter(F.col("is_valid")))
-            run.model.write().overwrite().save(table_path(self.out, "gbt_model"))
-            self._cache["_boost"] = run
-            self._cache["_boost_rows"] = train
-        return self._cache["_boost"]
-
     def boost_rows(self) -> DataFrame:
-        self.boost_run()
-        return self._cache["_boost_rows"]
+        """The training rows, the last tenth of each region's marked for validation."""
+        return self._once("gbt_training_rows", lambda: B.validation_flag(
+            self.assembled().filter(F.col("split") == "train"), KEYS, "period_date", 0.1))
+
+    @cached_property
+    def boosted(self) -> B.BoostRun:
+        return B.fit_trees(self.boost_rows(), [*KEYS, "period_date"], table_path(self.out, "gbt_model"))
 
     def future_features(self) -> DataFrame:
         hist = self.wide().filter(F.col("period_date") <= F.lit(self.cutoff)).select(*KEYS, "period_date", *REGRESSOR_COLUMNS)
@@ -161,15 +159,13 @@ class Study:
         return feats.filter(F.col("_future")).select(*KEYS, "period_date", *[F.col(c) for c in cols])
 
     def gbt_holdout(self) -> DataFrame:
-        model = self.boost_run().model
-        test = B.with_vector(self.assembled().filter(F.col("split") == "test"))
-        return model.transform(test).select(*KEYS, "period_date", F.col("label").alias("actual"), "prediction")
+        test = self.assembled().filter(F.col("split") == "test")
+        return B.with_prediction(test, self.boosted.model).select(*KEYS, "period_date", F.col("label").alias("actual"), "prediction")
 
     def gbt_recursive(self) -> DataFrame:
-        model = self.boost_run().model
         hist = self.wide().filter(F.col("period_date") <= F.lit(self.cutoff))
         fut = self.future_features().join(self.grid(), [*KEYS, "period_date"])
-        return B.recursive_forecast(model, hist, fut, KEYS, "period_date", self.horizon)
+        return B.recursive_forecast(self.boosted.model.predict, hist, fut, KEYS)
 
     # ---- comparison
     def comparison(self) -> DataFrame:
@@ -178,7 +174,7 @@ class Study:
         arimax = self.arimax_holdout().select(*KEYS, "period_date", F.lit("arimax").alias("model"),
                                               F.col("forecast").alias("prediction"))
         feats = self.features("causal").join(test.select(*KEYS, "period_date"), [*KEYS, "period_date"], "left_semi")
-        gbt = self.boost_run().model.transform(B.with_vector(feats.select(*KEYS, "period_date", feature_array().alias("features"))))
+        gbt = B.with_prediction(feats.select(*KEYS, "period_date", feature_array().alias("features")), self.boosted.model)
         gbt = gbt.select(*KEYS, "period_date", F.lit("gbt").alias("model"), "prediction")
         last = split.filter(F.col("split") == "train").groupBy(*KEYS).agg(F.max_by("y", "period_date").alias("prediction"))
         naive = test.join(last, KEYS).select(*KEYS, "period_date", F.lit("naive").alias("model"), "prediction")
@@ -245,22 +241,34 @@ def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gbt_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the boosted trees and report how well they fit the training and the validation rows."""
     s = Study(spark, data_dir, "gbt_fit")
-    run = s.boost_run()
-    scored = run.model.transform(s.boost_rows())
     e = F.col("label") - F.col("prediction")
-    return scored.agg(
-        F.lit(run.best_round).cast("int").alias("rounds"),
+    return B.with_prediction(s.boost_rows(), s.boosted.model).agg(
+        F.lit(s.boosted.best_round).cast("int").alias("rounds"),
         F.sqrt(F.avg(F.when(~F.col("is_valid"), e * e))).alias("train_rmse"),
         F.sqrt(F.avg(F.when(F.col("is_valid"), e * e))).alias("valid_rmse"),
         F.stddev_samp(F.when(~F.col("is_valid"), F.col("label"))).alias("label_std"))
 
 
 def gbt_best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Study(spark, data_dir, "gbt_best_iteration")
-    run = s.boost_run()
-    rows = [(i + 1, float(v), i + 1 == run.best_round) for i, v in enumerate(run.valid_rmse)]
-    return spark.createDataFrame(rows, "round int, valid_rmse double, best boolean")
+    """Validation error of the boosted trees after every round trained."""
+    run = Study(spark, data_dir, "gbt_best_iteration").boosted
+    return spark.createDataFrame([(i, v, i == run.best_round) for i, v in enumerate(run.valid_rmse, 1)],
+                                 "round int, valid_rmse double, best boolean")
+
+
+def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every feature contributes to the boosted trees, next to the regressors' mean correlation with inflation."""
+    s = Study(spark, data_dir, "gbt_importance")
+    shares = spark.createDataFrame([(i, f, float(v)) for i, (f, v) in enumerate(zip(FEATURE_ORDER, B.error_removed(s.boosted.model)))],
+                                   "place int, feature string, importance double")
+    related = pearson_screen(s.wide(), KEYS, "y", REGRESSOR_COLUMNS).groupBy(F.col("regressor").alias("feature")).agg(
+        F.avg(F.abs("r")).alias("mean_abs_r"))
+    # One row per feature, so a window over all of them is small.
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "place"))
+    return shares.withColumn("importance_rank", rank).join(related, "feature", "left").select(
+        "feature", "importance", "importance_rank", "mean_abs_r")
 
 
 def gbt_holdout_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 
 from fundcast.kernels.arima import fit_ar1_errors
-from fundcast.operators.boosting import recursive_forecast, stopping_round
 from fundcast.operators.diagnostics import acf_table, pearson_screen
-from fundcast.operators.features import FEATURE_ORDER
 from fundcast.plans import funds
 from fundcast.plans.macro import naive_errors
 
@@ -49,29 +46,3 @@ def test_bodies_are_parsed_once(spark, tiny_dir, job, monkeypatch):
     monkeypatch.setattr(funds, "write_table", lambda df, *_: df)
     plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
-
-
-def test_training_stops_before_a_later_and_better_round():
-    assert stopping_round([5.0, 4.0, 4.5, 4.4, 4.3, 1.0], patience=3) == (2, 5)
-    assert stopping_round([3.0, 2.0, 1.0], patience=3) == (3, 3)
-    assert stopping_round([1.0, 1.0, 1.0, 1.0], patience=3) == (1, 4)
-
-
-class LinearModel:
-    """Stands for trained trees: the last value plus half the last difference, whose recursion is exact."""
-
-    def transform(self, df):
-        x = vector_to_array("fv")
-        return df.withColumn("prediction", x[FEATURE_ORDER.index("y_lag1")] + 0.5 * x[FEATURE_ORDER.index("y_diff")])
-
-
-def test_a_short_history_does_not_stop_the_other_regions(spark):
-    month = lambda i: dt.date(2020 + i // 12, i % 12 + 1, 1)
-    history = spark.createDataFrame([(1, month(i), float(i * i)) for i in range(15)] + [(2, month(i), 1.0) for i in range(5)],
-                                    "region_id long, period_date date, y double")
-    known = [c for c in FEATURE_ORDER if not c.startswith("y_")]
-    future = spark.createDataFrame([(r, h, month(14 + h), *[1.0] * len(known)) for r in (1, 2) for h in (1, 2, 3)],
-                                   "region_id long, step int, period_date date, " + ", ".join(f"{c} double" for c in known))
-    rows = {(r.region_id, r.step): r.prediction for r in recursive_forecast(LinearModel(), history, future, ["region_id"], horizon=3).collect()}
-    assert [rows[1, h] for h in (1, 2, 3)] == [209.5, 216.25, 219.625]
-    assert [rows[2, h] for h in (1, 2, 3)] == [None] * 3
