@@ -137,20 +137,32 @@ def forecast_ar1_errors(beta: np.ndarray, delta: float, phi: float, sigma2: floa
 
 # --------------------------------------------------------------------------- automatic ARIMA
 
-def _css_residuals(w: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    p, q = len(ar), len(ma)
-    n = len(w)
-    e = np.zeros(n)
-    start = p
-    for t in range(start, n):
-        pred = c
-        for i in range(p):
-            pred += ar[i] * w[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= start:
-                pred += ma[j] * e[t - 1 - j]
-        e[t] = w[t] - pred
-    return e[start:]
+def _lags(x: np.ndarray, lags: int, n: int) -> np.ndarray:
+    """The last ``n`` values of ``x`` shifted by 1 to ``lags``, one column each; 0 before the start."""
+    padded = np.concatenate((np.zeros(lags), x))
+    return np.column_stack([padded[len(padded) - n - i:len(padded) - i] for i in range(1, lags + 1)]) if lags else np.zeros((n, 0))
+
+
+def _css_residuals(w: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray, slopes: bool = False):
+    """Errors of an ARMA model after its first ``len(ar)`` values, and on request their slopes by (c, ar, ma).
+
+    Each error holds the moving-average part of those before it.  Undoing that
+    is one weighted sum over the past, with the weights ``echo``.
+    """
+    n = len(w) - len(ar)
+    past, weights, echo = _lags(w, len(ar), n), np.concatenate(([1.0], ma)), np.ones(1)
+    with np.errstate(over="ignore", invalid="ignore"):
+        while len(ma) and len(echo) < n:  # the inverse of a power series: each step doubles the exact terms
+            size = 2 * len(echo)
+            error = -np.convolve(weights, echo)[:size]
+            error[0] += 2.0
+            echo = np.convolve(echo, error)[:size]
+            echo = np.concatenate((echo, np.zeros(size - len(echo))))
+        undo = (lambda x: np.convolve(x, echo[:n])[:n]) if len(ma) else (lambda x: x)
+        e = undo(w[len(ar):] - c - past @ ar)
+        if not slopes:
+            return e
+        return e, -np.column_stack([undo(x) for x in (np.ones(n), *past.T, *_lags(e, len(ma), n).T)])
 
 
 def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
@@ -191,9 +203,8 @@ def fit_arma_css(w: np.ndarray, p: int, q: int, const: bool, iters: int = 50) ->
         c = theta[0] if const else 0.0
         return c, theta[int(const):int(const) + p], theta[int(const) + p:]
 
-    def resid(theta):
-        c, ar, ma = unpack(theta)
-        return _css_residuals(w, c, ar, ma)
+    def resid(theta, slopes=False):
+        return _css_residuals(w, *unpack(theta), slopes)
 
     theta = _hannan_rissanen(w, p, q, const) if k > 0 else np.zeros(0)
     if k > 0:
@@ -204,12 +215,7 @@ def fit_arma_css(w: np.ndarray, p: int, q: int, const: bool, iters: int = 50) ->
     ssr = float(e @ e)
     lam = 1e-3
     for _ in range(iters if k > 0 else 0):
-        eps = 1e-6
-        J = np.empty((len(e), k))
-        for i in range(k):
-            tp = theta.copy()
-            tp[i] += eps
-            J[:, i] = (resid(tp) - e) / eps
+        J = resid(theta, slopes=True)[1][:, 0 if const else 1:]
         g = J.T @ e
         A = J.T @ J
         improved = False

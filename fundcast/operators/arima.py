@@ -43,37 +43,64 @@ def _design(pdf: pd.DataFrame, y: str, xs: list[str], d: int):
     return yv, X
 
 
+def _fit(pdf: pd.DataFrame, y: str, xs: list[str]) -> dict:
+    """The fitted parameters of one series in date order, by column of the fit table."""
+    d, trend = int(pdf["d"].iloc[0]), str(pdf["trend"].iloc[0])
+    yv, X = _design(pdf, y, xs, d)
+    res = K.fit_ar1_errors(yv, X, trend == "t") if len(yv) > 0 else {"status": "too_short"}
+    row = {"d": d, "trend": trend, "n_train": len(pdf), "n_model": len(yv), "status": res["status"]}
+    if res["status"] == "ok":
+        row |= {c: res[c] for c in ("delta_se", "phi", "phi_se", "sigma2", "sigma2_se")}
+        row["delta"] = res["delta"] if trend == "t" else None
+        for i, x in enumerate(xs):
+            row |= {f"b_{x}": float(res["beta"][i]), f"se_{x}": float(res["beta_se"][i])}
+    return row
+
+
 def fit_regression_ar1(train: DataFrame, keys: list[str], y: str, xs: list[str], ts: str = "period_date") -> DataFrame:
     """One row per series with the fitted regression-with-AR(1)-errors parameters.
 
     ``train`` carries per-row ``d`` (0 or 1) and ``trend`` ('n' or 't').
     """
     schema = _fit_schema([train.schema[k] for k in keys], xs)
-    names = [f.name for f in schema.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        d = int(pdf["d"].iloc[0])
-        trend = str(pdf["trend"].iloc[0])
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update({"d": d, "trend": trend, "n_train": len(pdf)})
-        yv, X = _design(pdf, y, xs, d)
-        res = K.fit_ar1_errors(yv, X, trend == "t") if len(yv) > 0 else {"status": "too_short"}
-        row["status"] = res["status"]
-        row["n_model"] = len(yv)
-        if res["status"] == "ok":
-            row.update({"delta": res["delta"] if trend == "t" else None, "delta_se": res["delta_se"],
-                        "phi": res["phi"], "phi_se": res["phi_se"], "sigma2": res["sigma2"],
-                        "sigma2_se": res["sigma2_se"]})
-            for i, x in enumerate(xs):
-                row[f"b_{x}"] = float(res["beta"][i])
-                row[f"se_{x}"] = float(res["beta_se"][i])
-        return pd.DataFrame([row]).reindex(columns=names)
+        row = {k: pdf[k].iloc[0] for k in keys} | _fit(pdf.sort_values(ts), y, xs)
+        return pd.DataFrame([row]).reindex(columns=schema.fieldNames())
 
     cols = [*keys, ts, y, *xs, "d", "trend"]
     return spread_by_key(train.select(*cols), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
+def refit_from_every_origin(rows: DataFrame, keys: list[str], y: str, xs: list[str], ts: str = "period_date") -> DataFrame:
+    """One row per series and ``origin``, a row of split 'test': the model fitted on all rows before it, and its forecasts from there on.
+
+    ``last_y`` is the value before the origin.  ``ahead`` has the origin's row
+    and every later one, with ``actual`` and ``forecast``; it is NULL unless the
+    fit is 'ok'.  A series' rows and origins are both bounded by its calendar.
+    """
+    ahead = T.StructType([T.StructField(ts, T.DateType()), T.StructField("actual", T.DoubleType()), T.StructField("forecast", T.DoubleType())])
+    fit_fields = _fit_schema([rows.schema[k] for k in keys], xs).fields
+    schema = T.StructType([*fit_fields, T.StructField("origin", T.DateType()), T.StructField("last_y", T.DoubleType()),
+                           T.StructField("ahead", T.ArrayType(ahead))])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ts, ignore_index=True)
+        yv, X, found = pdf[y].to_numpy(float), pdf[xs].to_numpy(float), []
+        for i in np.flatnonzero(pdf["split"] == "test"):
+            fit = _fit(pdf[:i], y, xs) if i else {"status": "too_short"}
+            row = {k: pdf[k].iloc[0] for k in keys} | fit | {"origin": pdf[ts][i], "last_y": yv[i - 1] if i else None}
+            if fit["status"] == "ok":
+                means, _ = K.forecast_ar1_errors(np.array([fit[f"b_{x}"] for x in xs]), fit["delta"] or 0.0, fit["phi"], fit["sigma2"],
+                                                 fit["d"], yv[:i], X[:i], X[i:], fit["n_model"])
+                row["ahead"] = [{ts: t, "actual": a, "forecast": f} for t, a, f in zip(pdf[ts][i:], yv[i:], means)]
+            found.append(row)
+        return pd.DataFrame(found, columns=schema.fieldNames())
+
+    cols = [*keys, ts, y, *xs, "d", "trend", "split"]
+    return spread_by_key(rows.select(*cols), keys).groupBy(*keys).applyInPandas(run, schema)
+
+
 def parameter_table(fits: DataFrame, keys: list[str], xs: list[str]) -> DataFrame:
     """Long (keys, term, estimate, std_err, status) view of the fits."""
     entries = [F.struct(F.lit(x).alias("term"), F.col(f"b_{x}").alias("estimate"), F.col(f"se_{x}").alias("std_err"))

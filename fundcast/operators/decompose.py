@@ -48,6 +48,9 @@ def stl_decompose(df: DataFrame, keys: list[str], ts: str = "period_date", value
         y = pdf["value"].to_numpy(dtype=float)
         if len(y) >= min_rows and np.all(np.isfinite(y)):
             t, s, r = stl(y, period, seasonal, trend, low_pass, inner, outer)
+            for part in (s, r):  # of a constant or straight series, only rounding is left
+                if np.abs(part).max() <= 1e-10 * np.abs(y).max():
+                    part[:] = 0.0
             pdf["trend"], pdf["seasonal"], pdf["remainder"] = t, s, r
             pdf["status"] = "ok"
         else:

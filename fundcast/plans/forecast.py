@@ -75,13 +75,19 @@ class Study:
         v = M.verdicts(self.imputed())
         return v.select("region_id", "verdict", "d", "trend")
 
+    def screening(self) -> DataFrame:
+        """How each regressor relates to the target, per region."""
+        return self._once("regressor_screening", lambda: pearson_screen(self.wide(), KEYS, "y", REGRESSOR_COLUMNS))
+
     # ---- ARIMAX
-    def arimax_train(self) -> DataFrame:
-        train = self.split().filter(F.col("split") == "train")
-        v = self.target_verdict()
-        return train.join(v, KEYS, "left").withColumns({
+    def arimax_rows(self) -> DataFrame:
+        """The aligned months with the order and trend that each region's model takes."""
+        return self.split().join(self.target_verdict(), KEYS, "left").withColumns({
             "d": F.coalesce(F.col("d"), F.lit(0)), "trend": F.coalesce(F.col("trend"), F.lit("n"))})
 
+    def arimax_train(self) -> DataFrame:
+        return self.arimax_rows().filter(F.col("split") == "train")
+
     def arimax_fits(self) -> DataFrame:
         return self._once("arimax_fits", lambda: A.fit_regression_ar1(self.arimax_train(), KEYS, "y", REGRESSOR_COLUMNS))
 
@@ -210,6 +216,21 @@ def arimax_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir, "arimax_holdout").arimax_holdout()
 
 
+def arimax_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors by forecast step of an ARIMAX model refitted at every holdout month, next to the naive forecast.
+
+    The coefficients fitted at each month and every single forecast are written beside them.
+    """
+    s = Study(spark, data_dir, "arimax_backtest")
+    origins = write_table(A.refit_from_every_origin(s.arimax_rows(), KEYS, "y", REGRESSOR_COLUMNS), table_path(s.out, "origins"))
+    forecasts = origins.select(*KEYS, "origin", F.col("last_y").alias("naive"), F.posexplode("ahead").alias("step", "a")).select(
+        *KEYS, "origin", (F.col("step") + 1).alias("step"), "a.*", "naive")
+    forecasts = write_table(forecasts, table_path(s.out, "forecasts"))
+    errors = {name: F.col("actual") - F.col(column) for name, column in (("arimax", "forecast"), ("naive", "naive"))}
+    return forecasts.groupBy(*KEYS, "step").agg(F.count("*").alias("n"), *[m for name, e in errors.items() for m in (
+        F.sqrt(F.avg(e * e)).alias(f"{name}_rmse"), F.avg(F.abs(e)).alias(f"{name}_mae"))])
+
+
 def arimax_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir, "arimax_intervals")
     return write_table(s.arimax_intervals(), table_path(s.out, "arimax_forecast"))
@@ -263,7 +284,7 @@ def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     s = Study(spark, data_dir, "gbt_importance")
     shares = spark.createDataFrame([(i, f, float(v)) for i, (f, v) in enumerate(zip(FEATURE_ORDER, B.error_removed(s.boosted.model)))],
                                    "place int, feature string, importance double")
-    related = pearson_screen(s.wide(), KEYS, "y", REGRESSOR_COLUMNS).groupBy(F.col("regressor").alias("feature")).agg(
+    related = s.screening().groupBy(F.col("regressor").alias("feature")).agg(
         F.avg(F.abs("r")).alias("mean_abs_r"))
     # One row per feature, so a window over all of them is small.
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), "place"))
@@ -280,23 +301,30 @@ def gbt_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(s.gbt_recursive(), table_path(s.out, "gbt_forecast"))
 
 
+def compare(study: Study) -> DataFrame:
+    return write_table(study.comparison(), table_path(study.out, "model_comparison"))
+
+
 def compare_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = Study(spark, data_dir, "compare_models")
-    return write_table(s.comparison(), table_path(s.out, "model_comparison"))
+    return compare(Study(spark, data_dir, "compare_models"))
 
 
 def forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole study: one row per region and forecast month, with both models' forecasts and the holdout winner."""
+    """The whole study: one row per region and forecast month.
+
+    It has both models' forecasts, the model that was best on the holdout
+    months, and the regressors that screening found related to inflation
+    (significant and not negligible).  The stages are written beside it.
+    """
     s = Study(spark, data_dir, "forecast_study")
-    verdict = s.target_verdict()
-    comparison = write_table(s.comparison(), table_path(s.out, "model_comparison"))
-    winner = comparison.filter("winner").select(*KEYS, F.col("model").alias("holdout_winner"))
+    related = s.screening().where("band != 'negligible'").groupBy(*KEYS).agg(F.sort_array(F.collect_set("regressor")).alias("related"))
+    winner = compare(s).filter("winner").select(*KEYS, F.col("model").alias("holdout_winner"))
     regs = write_table(s.regressor_forecasts(), table_path(s.out, "regressor_forecasts"))
-    intervals = s.arimax_intervals(regs)
+    intervals = s.arimax_intervals(regs).drop("period_date")
     gbt = s.gbt_recursive().select(*KEYS, "step", F.col("prediction").alias("gbt_forecast"))
-    out = (intervals.join(gbt, [*KEYS, "step"], "full")
-           .join(verdict, KEYS, "left").join(winner, KEYS, "left"))
+    out = (s.grid().join(intervals, [*KEYS, "step"], "left").join(gbt, [*KEYS, "step"], "left")
+           .join(s.target_verdict(), KEYS, "left").join(winner, KEYS, "left").join(related, KEYS, "left"))
     out = out.select(*KEYS, "step", "period_date", F.col("verdict").alias("target_verdict"), "d", "trend",
-                     F.col("mean").alias("arimax_forecast"), "mean_ci_lower", "mean_ci_upper", "gbt_forecast",
-                     "holdout_winner")
+                     F.coalesce("related", F.array().cast("array<string>")).alias("related_regressors"),
+                     F.col("mean").alias("arimax_forecast"), "mean_ci_lower", "mean_ci_upper", "gbt_forecast", "holdout_winner")
     return write_table(out, table_path(s.out, "study_forecasts"))

@@ -42,7 +42,8 @@ def filled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dc.stl_impute(filled(spark, data_dir), SERIES_KEYS)
+    """The imputed panel, written, so that every series is decomposed once however often the panel is read."""
+    return write_table(Dc.stl_impute(filled(spark, data_dir), SERIES_KEYS), table_path(run_dir(spark, "stl_impute"), "imputed_panel"))
 
 
 def imputed_target(filled_df: DataFrame) -> DataFrame:
@@ -50,10 +51,6 @@ def imputed_target(filled_df: DataFrame) -> DataFrame:
     return Dc.stl_impute(filled_df.filter(F.col("series_key") == TARGET), SERIES_KEYS)
 
 
-def components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Dc.stl_decompose(filled(spark, data_dir), SERIES_KEYS).drop()
-
-
 def wide_panel(imputed_df: DataFrame, regular_df: DataFrame) -> DataFrame:
     """(region_id, period_date) rows with the imputed target and the four raw regressors, all present."""
     target = imputed_df.filter(F.col("series_key") == TARGET).select("region_id", "period_date", F.lit("y").alias("_k"), "value")
@@ -125,7 +122,7 @@ def stl_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stl_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return write_table(imputed(spark, data_dir), table_path(run_dir(spark, "stl_impute"), "imputed_panel"))
+    return imputed(spark, data_dir)
 
 
 def classical_decompose(spark: SparkSession, data_dir: str) -> DataFrame:

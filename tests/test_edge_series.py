@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from fundcast.kernels.arima import fit_ar1_errors
-from fundcast.operators.diagnostics import acf_table, pearson_screen
+from fundcast.operators.decompose import seasonal_strength, stl_decompose
+from fundcast.operators.diagnostics import acf_table, ljung_box, pearson_screen
 from fundcast.plans import funds
 from fundcast.plans.macro import naive_errors
 
@@ -46,3 +47,14 @@ def test_bodies_are_parsed_once(spark, tiny_dir, job, monkeypatch):
     monkeypatch.setattr(funds, "write_table", lambda df, *_: df)
     plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
+
+
+def test_constant_series_have_neither_season_nor_noise(spark):
+    months = [dt.date(2015 + i // 12, i % 12 + 1, 1) for i in range(60)]
+    rows = [(k, m, v) for k, value in ((1, lambda i: 0.1), (2, lambda i: 3.7 * 10**6), (3, lambda i: float(i % 12))) for i, m in enumerate(months)
+            for v in [value(i)]]
+    parts = stl_decompose(spark.createDataFrame(rows, "k long, period_date date, value double"), ["k"])
+    strength = {r.k: r.strength for r in seasonal_strength(parts, ["k"]).collect()}
+    assert strength[1] is None and strength[2] is None and strength[3] == pytest.approx(1.0)
+    noise = ljung_box(acf_table(parts, ["k"], value="remainder", nlags=3), ["k"], 3).collect()
+    assert len([r for r in noise if r.k < 3]) == 6 and all(r.q is None and r.p_value is None for r in noise if r.k < 3)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fundcast.operators.arima import coefficient_significance
 from fundcast.plans import forecast, macro
+from fundcast.runtime import write_table
 
 
 def test_arimax_intervals_cover_the_horizon(spark, small_dir):
@@ -41,3 +43,32 @@ def test_coefficient_significance(spark):
     assert abs(rows["food"].ci_lower + 7.839856) < 1e-9 and abs(rows["food"].ci_upper) < 1e-9
     assert rows["fx"].p_value == 1.0
     assert all(rows[t][c] is None for t in ("rate", "ar1") for c in ("z", "p_value", "ci_lower", "ci_upper"))
+
+
+def test_backtest_starts_with_the_holdout_forecast(spark, small_dir, monkeypatch):
+    written = {}
+    monkeypatch.setattr(forecast, "write_table", lambda df, path: written.setdefault(path.rsplit("/", 1)[1], write_table(df, path)))
+    errors = forecast.arimax_backtest(spark, small_dir).toPandas()
+    singles = written["forecasts"].toPandas()
+    first = singles[singles["origin"] == singles.groupby("region_id")["origin"].transform("min")]
+    holdout = forecast.arimax_holdout_forecast(spark, small_dir).toPandas()
+    assert len(first) == len(holdout) > 0
+    both = first.merge(holdout, on=["region_id", "period_date", "step"], suffixes=("", "_known"))
+    assert len(both) == len(holdout) and both["forecast"].to_numpy() == pytest.approx(both["forecast_known"].to_numpy())
+    # A region with m test months has m forecasts of one step, m - 1 of two, and so on.
+    months = holdout.groupby("region_id").size()
+    assert all(r.n == months[r.region_id] - r.step + 1 for r in errors.itertuples())
+    one = singles[(singles["region_id"] == holdout["region_id"][0]) & (singles["step"] == 1)]
+    got = errors[(errors["region_id"] == holdout["region_id"][0]) & (errors["step"] == 1)].iloc[0]
+    assert got["naive_mae"] == pytest.approx((one["actual"] - one["naive"]).abs().mean())
+    assert got["arimax_rmse"] == pytest.approx(((one["actual"] - one["forecast"]) ** 2).mean() ** 0.5)
+
+
+def test_study_has_a_dated_row_for_every_month(spark, tiny_dir):
+    rows = forecast.forecast_study(spark, tiny_dir).toPandas()
+    grid = macro.future_month_grid(spark, tiny_dir).toPandas()
+    assert sorted(zip(rows["region_id"], rows["step"], rows["period_date"])) == sorted(zip(grid["region_id"], grid["step"], grid["period_date"]))
+    screened = macro.pearson_screen(spark, tiny_dir).toPandas()
+    for region, related in zip(rows["region_id"], rows["related_regressors"]):
+        bands = screened[(screened["region_id"] == region) & screened["band"].notna() & (screened["band"] != "negligible")]
+        assert sorted(bands["regressor"]) == list(related)

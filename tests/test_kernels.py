@@ -74,3 +74,17 @@ def test_auto_arima_on_ar1_reverts_to_the_mean():
     far = A.arima_forecast(model, 60)
     assert far.shape == (60,)
     assert far[-1] == pytest.approx(5.0, abs=0.3)
+
+
+def test_moving_average_errors_and_their_slopes():
+    w, ar, ma = np.random.default_rng(8).normal(size=90), np.array([0.4, -0.2]), np.array([0.5, 0.3, -0.1])
+    e = np.zeros(90)
+    for t in range(2, 90):
+        e[t] = w[t] - 0.7 - ar @ w[t - 2:t][::-1] - sum(m * e[t - j] for j, m in enumerate(ma, 1) if t - j >= 2)
+    found, slopes = A._css_residuals(w, 0.7, ar, ma, slopes=True)
+    assert found == pytest.approx(e[2:])
+    theta = np.concatenate(([0.7], ar, ma))
+    for i in range(6):
+        more = theta.copy()
+        more[i] += 1e-6
+        assert slopes[:, i] == pytest.approx((A._css_residuals(w, more[0], more[1:3], more[3:]) - found) / 1e-6, abs=1e-4)
