@@ -21,7 +21,7 @@ carried on every daily row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundcast.functions.returns import log_return, simple_return
@@ -191,14 +191,33 @@ def fund_house_summary(annual: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def rolling_volatility(returns: DataFrame, size: int = 252) -> DataFrame:
-    """Trailing ``size``-row annualised volatility and compounded return per scheme and date."""
-    w = series_window(["scheme_code"], "nav_date").rowsBetween(1 - size, Window.currentRow)
-    full = F.count(F.lit(1)).over(w) == size
-    return returns.select(
-        "scheme_code", "nav_date",
-        F.when(full, F.stddev_samp("simple_return").over(w) * F.lit(size ** 0.5)).alias("vol_252"),
-        F.when(full, F.expm1(F.sum("log_return").over(w))).alias("ret_252"),
-    )
+    """Trailing ``size``-row annualised volatility and compounded return per scheme and date.
+
+    Rows are cut into blocks of ``size``.  A window of that many rows is the end
+    of one block and the start of the next, whose moments are running aggregates;
+    merging the two costs the same for any window size, and a jump outside the
+    window leaves no trace in it.
+    """
+    series = series_window(["scheme_code"], "nav_date")
+    block = Window.partitionBy("scheme_code", "block")
+    blocks = returns.select("scheme_code", "nav_date", "simple_return", "log_return", (F.row_number().over(series) - 1).alias("at")).withColumn(
+        "block", F.expr(f"at div {size}"))
+
+    def moments(frame: WindowSpec) -> Column:
+        return F.struct(F.count("*").over(frame).cast("double").alias("n"), F.avg("simple_return").over(frame).alias("mean"),
+                        F.var_pop("simple_return").over(frame).alias("var"), F.sum("log_return").over(frame).alias("log"))
+
+    halves = blocks.withColumn("rest", moments(block.orderBy(F.desc("nav_date")))).withColumn("head", moments(block.orderBy("nav_date")))
+    # The block of the window's first row, from that row on; none of it is left where the window is a whole block.
+    tail = F.when((F.col("at") + 1) % size != 0, F.lag("rest", size - 1).over(series))
+    both = halves.withColumn("tail", tail)
+    n, m = F.coalesce("tail.n", F.lit(0.0)), F.col("head.n")
+    apart = F.coalesce(F.col("head.mean") - F.col("tail.mean"), F.lit(0.0))
+    squares = m * F.col("head.var") + n * F.coalesce("tail.var", F.lit(0.0)) + apart * apart * n * m / (n + m)
+    full = F.col("at") >= size - 1
+    return both.select("scheme_code", "nav_date",
+                       F.when(full, F.sqrt(squares / (size - 1)) * F.lit(size ** 0.5)).alias("vol_252"),
+                       F.when(full, F.expm1(F.col("head.log") + F.coalesce("tail.log", F.lit(0.0)))).alias("ret_252"))
 
 
 def index_correlation(returns: DataFrame, index_returns: DataFrame, min_pairs: int = 3) -> DataFrame:

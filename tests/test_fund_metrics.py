@@ -84,3 +84,18 @@ def test_latest_navs_are_picked_without_sorting(spark, tiny_dir):
     plan = funds.nav_history_lazy(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     picks = [line for line in plan.splitlines() if "max_by(" in line]
     assert picks and all(" HashAggregate" in line for line in picks)
+
+
+def test_rolling_moments_of_any_window(spark):
+    rng = np.random.default_rng(6)
+    values = np.concatenate((rng.normal(0, 0.01, 40), [1e7, -0.999], rng.normal(0, 0.01, 60)))
+    rows = [(k, dt.date(2020, 1, 1) + dt.timedelta(i), float(v), float(np.log1p(v))) for k, v_of in ((1, values), (2, values[:6]), (3, values[:7]))
+            for i, v in enumerate(v_of)]
+    table = spark.createDataFrame(rows, "scheme_code long, nav_date date, simple_return double, log_return double")
+    found = funds.rolling_volatility(table, 7).orderBy("scheme_code", "nav_date").toPandas()
+    for k, g in found.groupby("scheme_code"):
+        v = pd.Series(values[:len(g)])
+        expected = [v[i - 6:i + 1].std() * 7 ** 0.5 if i >= 6 else np.nan for i in range(len(v))]
+        assert g["vol_252"].to_numpy(float) == pytest.approx(expected, rel=1e-9, nan_ok=True)
+        expected = [np.expm1(np.log1p(v[i - 6:i + 1]).sum()) if i >= 6 else np.nan for i in range(len(v))]
+        assert g["ret_252"].to_numpy(float) == pytest.approx(expected, rel=1e-9, nan_ok=True)
