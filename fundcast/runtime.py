@@ -62,5 +62,10 @@ def with_row_key(df: DataFrame) -> DataFrame:
     return write_table(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), run_dir(df.sparkSession, "keyed"))
 
 
+def whole_rows(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``ROW_KEY`` of every row and its ``columns`` in one struct ``row``, so that a join can add columns of any name."""
+    return df.select(ROW_KEY, F.struct(*[df[c] for c in columns]).alias("row"))
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
