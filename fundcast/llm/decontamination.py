@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from fundcast.runtime import ROW_KEY, run_dir, with_row_key, write_table
+from fundcast.runtime import ROW_KEY, run_dir, whole_rows, with_row_key, write_table
 
 #: Words are runs of ASCII letters and digits and of any character beyond ASCII; matched on lower-cased UTF-8.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -195,10 +195,10 @@ def remove_test_items(docs: DataFrame, items: DataFrame, text_col: str = "text",
     columns, docs = docs.columns, with_row_key(docs)
     found = find_test_items(docs, items, ROW_KEY, text_col, window=window)
     hits = write_table(found.where(F.size("starts") > 0).select(
-        F.col(ROW_KEY).alias("_id"), "starts", "ends", (hit_words(F.col("starts"), F.col("ends")) / F.col("n_words")).alias("_share")),
+        ROW_KEY, "starts", "ends", (hit_words(F.col("starts"), F.col("ends")) / F.col("n_words")).alias("share")),
         run_dir(docs.sparkSession, "test-item-spans"))
-    joined = docs.join(hits, docs[ROW_KEY] == hits["_id"], "left").where(F.coalesce("_share", F.lit(0.0)) <= max_coverage)
-    clean = F.when(F.col("_id").isNull(), F.col(text_col)).otherwise(
-        _without_words(F.coalesce(text_col, F.lit("")), F.coalesce("starts", F.array().cast("array<bigint>")),
-                       F.coalesce("ends", F.array().cast("array<bigint>"))))
-    return joined.select(*[clean.alias(c) if c == text_col else docs[c] for c in columns])
+    joined = whole_rows(docs, columns).join(hits, ROW_KEY, "left").where(F.coalesce("share", F.lit(0.0)) <= max_coverage)
+    text, none = F.col("row")[text_col], F.array().cast("array<bigint>")
+    clean = F.when(F.col("share").isNull(), text).otherwise(
+        _without_words(F.coalesce(text, F.lit("")), F.coalesce("starts", none), F.coalesce("ends", none)))
+    return joined.select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in columns])

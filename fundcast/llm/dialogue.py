@@ -10,46 +10,36 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 
 def rotate_perspectives(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role",
-                        text: str = "text", segment_turns: int = 64) -> DataFrame:
-    """One row per conversation segment and speaker in it, rendered with that speaker as the assistant.
+                        text: str = "text") -> DataFrame:
+    """One row per conversation and speaker in it: the whole dialogue with that speaker as the assistant.
 
     The other speakers appear as users with their names; ``system`` messages
     give context and have no perspective.  ``train_spans`` are the character
     ranges (end exclusive) of ``rendered`` to learn from: the assistant's words
-    and end marks.  A segment covers ``segment_turns`` turn numbers, so a
-    conversation of any length gives rows of bounded size.  Before its own
-    ``n_messages`` messages, a segment repeats the one before it and the latest
-    system message as context, in which nothing is to be learned.
+    and end marks.  A conversation's text lies in one row, so it must fit a task.
 
     Repeated rows count once.  Messages of one turn are ordered by speaker and
-    text; those without a turn number form a segment of their own (NULL).  A
-    NULL speaker is named ``unknown``, a NULL text is empty.  Marks inside a
-    text are broken by a space.
+    text; those without a turn number come last.  Rows without a conversation
+    are one conversation.  A NULL speaker is named ``unknown``, a NULL text is
+    empty.  Marks inside a text are broken by a space.
     """
     said = F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1|>")
-    segments = (messages.select(F.col(conversation), F.col(turn).alias("turn"), F.coalesce(speaker, F.lit("unknown")).alias("speaker"),
-                                said.alias("said")).withColumn("segment", F.floor(F.col("turn") / segment_turns))
-                .groupBy(conversation, "segment").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "said"))).alias("messages")))
-    in_order = Window.partitionBy(conversation, F.col("segment").isNull()).orderBy("segment")
-    system = F.filter("messages", lambda m: m["speaker"] == "system")
-    placed = (segments.withColumn("system", F.when(F.size(system) > 0, F.slice(system, -1, 1)))
-              .withColumn("before", F.lag("messages").over(in_order)).withColumn("ruled", F.lag("system").over(in_order).isNotNull())
-              .withColumn("rule", F.last("system", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -2))))
-    none = F.slice("messages", 1, 0)
-    context = F.concat(F.when(F.col("ruled"), none).otherwise(F.coalesce("rule", none)), F.coalesce("before", none))
-    each = placed.withColumn("context", context).select(conversation, "segment", F.size("messages").alias("n_messages"), F.size(
-        "context").alias("n_context"), F.concat("context", "messages").alias("shown"), F.explode(F.array_remove(
-        F.array_distinct("messages.speaker"), "system")).alias("perspective"))
-    head = F.transform("shown", lambda m: F.concat(F.lit(START), F.when(m["speaker"] == "system", "system").when(
-        m["speaker"] == F.col("perspective"), "assistant").otherwise(F.concat(F.lit("user name="), m["speaker"])), F.lit("\n")))
-    parts = each.withColumn("heads", head).withColumn("bodies", F.transform("shown.said", lambda s: F.concat(s, F.lit(END))))
-    pieces = F.zip_with("heads", "bodies", lambda h, b: F.concat(h, b, F.lit("\n")))
-    lengths = F.transform(F.sequence(F.lit(0), F.size("heads") - 1), lambda i: F.struct(
-        ((i >= F.col("n_context")) & (F.get("shown", i)["speaker"] == F.col("perspective"))).alias("own"),
-        F.char_length(F.get("heads", i)).alias("head"), F.char_length(F.get("bodies", i)).alias("body")))
-    spans = F.expr("""aggregate(lengths, struct(0 as at, cast(array() as array<struct<start: int, end: int>>) as spans), (s, m) -> struct(
-        s.at + m.head + m.body + 1 as at,
-        if(m.own, concat(s.spans, array(struct(s.at + m.head as start, s.at + m.head + m.body as end))), s.spans) as spans)).spans""")
-    return parts.withColumn("lengths", lengths).select(
-        conversation, "segment", "perspective", "n_messages",
-        F.array_join(pieces, "").alias("rendered"), spans.alias("train_spans"))
+    message = F.struct(F.col(turn).isNull().alias("unplaced"), F.col(turn).alias("turn"), F.coalesce(speaker, F.lit("unknown")).alias("speaker"),
+                       said.alias("said"))
+    dialogues = messages.select(F.col(conversation).alias("conversation"), message.alias("m")).groupBy("conversation").agg(
+        F.sort_array(F.collect_set("m")).alias("messages"))
+    speakers = F.array_remove(F.array_distinct("messages.speaker"), "system")
+    shown = dialogues.select("conversation", "messages", F.explode(speakers).alias("perspective")).select(
+        "conversation", "perspective", F.posexplode("messages").alias("at", "m"))
+    own = F.col("m.speaker") == F.col("perspective")
+    role = F.when(F.col("m.speaker") == "system", "system").when(own, "assistant").otherwise(F.concat(F.lit("user name="), "m.speaker"))
+    parts = shown.select("conversation", "perspective", "at", own.alias("own"), F.concat(F.lit(START), role, F.lit("\n")).alias("head"),
+                         F.concat("m.said", F.lit(END)).alias("body"))
+    size = F.char_length("head") + F.char_length("body") + 1
+    # Running sums give every message's place, whatever the number of messages.
+    ends = F.sum(size).over(Window.partitionBy("conversation", "perspective").orderBy("at"))
+    span = F.when(F.col("own"), F.struct((ends - F.char_length("body") - 1).cast("int").alias("start"), (ends - 1).cast("int").alias("end")))
+    return parts.select("conversation", "perspective", F.struct("at", F.concat("head", "body", F.lit("\n")).alias("text"), span.alias("span")).alias(
+        "part")).groupBy("conversation", "perspective").agg(F.sort_array(F.collect_list("part")).alias("parts")).select(
+        F.col("conversation").alias(conversation), "perspective", F.size("parts").alias("n_messages"),
+        F.array_join("parts.text", "").alias("rendered"), F.array_compact("parts.span").alias("train_spans"))

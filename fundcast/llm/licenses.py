@@ -93,16 +93,16 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     """One row per document: the licence that its whole text is, and those that one of its lines states.
 
     ``text_license`` is NULL unless the text is a known one; ``notices`` is
-    sorted and empty without any.  NULL and empty texts have neither.
+    sorted and empty without any.  NULL and empty texts have neither.  Rows are
+    looked at one by one, so ids may be missing or repeated.
     """
-    lines = docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("lines"))
-    texts = lines.select(id_col, F.explode(F.concat(
+    lines = docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("lines"))
+    texts = lines.select("key", "id", F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("whole"), canonical_text(F.col("lines")).alias("text"))),
         F.transform(F.array_distinct("lines"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("text"))))).alias("t"))
-    hits = texts.select(id_col, "t.whole", F.sha1("t.text").alias("digest")).join(F.broadcast(known), "digest")
-    found = hits.groupBy(F.col(id_col).alias("_id")).agg(
+    looked_up = texts.select("key", "id", "t.whole", F.sha1("t.text").alias("digest")).join(F.broadcast(known), "digest", "left")
+    # Every document has one whole text, so none is lost here.
+    return looked_up.where("whole OR license IS NOT NULL").groupBy("key", "id").agg(
         F.min(F.when(F.col("whole"), F.col("license"))).alias("text_license"),
-        F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"))
-    ids = docs.select(id_col)
-    return ids.join(found, ids[id_col] == found["_id"], "left").select(
-        id_col, "text_license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+        F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices")).select(
+        F.col("id").alias(id_col), "text_license", "notices")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundcast.llm.words import word_count
-from fundcast.runtime import ROW_KEY, run_dir, with_row_key, write_table
+from fundcast.runtime import ROW_KEY, run_dir, whole_rows, with_row_key, write_table
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,8 @@ class Mix:
     """How to mix: ``weights`` repeat over the sources in code-point order, NULL last.
 
     ``epochs`` is the size of the mix as a share of the corpus, ``max_repeats``
-    how often a source may be used up, ``block_words`` the size of a block.
+    how often a source may be used up, ``block_words`` the greatest size of a
+    block; blocks are smaller where the smallest source would get under 16.
     """
 
     weights: tuple[float, ...] = (3, 1, 2)
@@ -50,7 +51,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_
     targets = write_table(source_targets(sizes, mix), f"{out}/targets")
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
     placed = sizes.join(targets, same(sizes, targets)).select(
-        id_col, *keep, sizes["source"], "size", "source_size", "target", "source_blocks", "shards",
+        id_col, *keep, sizes["source"], "size", "source_size", "target", "source_blocks", "block_words", "shards",
         F.pmod("place", "shards").alias("shard"), "place")
     shards = placed.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_blocks").alias("seats"))
     quotas = sainte_lague(shards, ["source"], "shard", "shard_size", "seats")
@@ -58,7 +59,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix(), id_col: str = "doc_id", text_
     before = F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     laid = placed.withColumn("before", before).alias("d").join(
         quotas.alias("q"), F.col("d.source").eqNullSafe(F.col("q.source")) & (F.col("d.shard") == F.col("q.shard")))
-    words = F.least(F.col("blocks") * mix.block_words, F.col("shard_size") * mix.max_repeats)
+    words = F.least(F.col("blocks") * F.col("block_words"), F.col("shard_size") * mix.max_repeats)
     taken = laid.select(F.col(f"d.{id_col}"), *keep, "size", "source_size", "target", "before", "shard_size", words.alias("words")).select(
         id_col, *keep, "size", "source_size", "target",
         F.expr("if(shard_size = 0, 0, words div shard_size)").cast("long").alias("copies"),
@@ -88,10 +89,12 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
                .withColumn("full", F.col("cap") <= F.col("level") * F.col("weight")))
     final = F.max(F.when(~F.col("full"), F.col("level"))).over(everything)
     target = F.when(F.col("full"), F.col("cap")).otherwise(F.least("cap", final * F.col("weight")))
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
     table = (filling.withColumn("target", target).withColumn("all", F.lit(0))
-             .withColumn("seats", F.round(F.sum("target").over(everything) / mix.block_words).cast("long")))
+             .withColumn("block_words", F.greatest(F.lit(1), F.least(F.lit(mix.block_words), F.floor(smallest / 16))).cast("long"))
+             .withColumn("seats", F.round(F.sum("target").over(everything) / F.col("block_words")).cast("long")))
     blocks = sainte_lague(table, ["all"], "source", "target", "seats")
-    return blocks.select("source", "source_size", "target", F.col("blocks").alias("source_blocks"),
+    return blocks.select("source", "source_size", "target", F.col("blocks").alias("source_blocks"), "block_words",
                          F.ceil(F.sqrt("n_docs")).cast("long").alias("shards"))
 
 
@@ -124,8 +127,11 @@ def sainte_lague(parties: DataFrame, group: list[str], party: str, weight: str,
 
 
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """The documents that the mix takes words from, with all their columns and how they are taken."""
+    """The documents that the mix takes words from, with all their columns and how they are taken.
+
+    Where a document has a column of the same name already, the mix's starts with ``mix_``.
+    """
     rows = with_row_key(docs)
     takes = mix_sources(rows, mix, keep=(ROW_KEY,)).where("taken > 0").drop("doc_id")
-    added = [c for c in takes.columns if c != ROW_KEY]
-    return rows.drop(*added).join(takes, ROW_KEY).select(*[c for c in docs.columns if c not in added], *added)
+    added = [F.col(c).alias(f"mix_{c}" if c in docs.columns else c) for c in takes.columns if c != ROW_KEY]
+    return whole_rows(rows, docs.columns).join(takes, ROW_KEY).select(*[F.col("row")[c].alias(c) for c in docs.columns], *added)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from fundcast.runtime import run_dir, write_table
+from fundcast.runtime import ROW_KEY, run_dir, whole_rows, with_row_key, write_table
 
 #: One random 16-bit value per byte; the gear hash then covers the last 16 bytes.
 GEAR = np.array([xxhash.xxh64_intdigest(bytes([b])) & 0xFFFF for b in range(256)], np.uint16)
@@ -66,8 +66,29 @@ def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts.append(np.array(first, np.int32))
             counts.append(len(words))
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(digests, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int32())), pa.array(counts, pa.int32())],
-            ["id", "digests", "firsts", "n_words"])
+            [batch["key"], batch["id"], pa.array(digests, pa.list_(pa.int64())), pa.array(firsts, pa.list_(pa.int32())), pa.array(counts, pa.int32())],
+            ["key", "id", "digests", "firsts", "n_words"])
+
+
+def _passages(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """``repeated_passages`` with the key of their row; its number in the table where ``docs`` has no row keys."""
+    key = F.col(ROW_KEY) if ROW_KEY in docs.columns else F.monotonically_increasing_id()
+    texts = docs.select(key.alias("key"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    chunks = write_table(texts.mapInArrow(_chunk, f"key long, id {texts.schema['id'].dataType.simpleString()}, digests array<long>,"
+                                          " firsts array<int>, n_words int"), run_dir(docs.sparkSession, "chunks"))
+    # Rows without an id come last.
+    place = F.struct(F.col("id").isNull().alias("unnamed"), "id", "key", "chunk")
+    each = chunks.select("key", "id", F.posexplode("digests").alias("chunk", "digest"))
+    repeated = write_table(each.groupBy("digest").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").drop("n"),
+                           run_dir(docs.sparkSession, "repeated-chunks"))
+    again = each.drop("id").join(repeated, "digest").where("key != kept.key OR chunk != kept.chunk")
+    in_text = Window.partitionBy("key").orderBy("chunk")
+    runs = again.withColumn("run", F.col("chunk") - F.row_number().over(in_text)).groupBy("key", "run").agg(
+        F.min("chunk").alias("first"), F.max("chunk").alias("last"), F.min("kept.id").alias("kept_id"))
+    placed = runs.join(chunks.select("key", "id", "firsts", "n_words"), "key").select(
+        "key", "id", "kept_id", F.get("firsts", "first").alias("first_word"),
+        F.coalesce(F.get("firsts", F.col("last") + 1), "n_words").alias("end_word"))
+    return placed.where(F.col("end_word") - F.col("first_word") >= min_words)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20) -> DataFrame:
@@ -77,27 +98,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     the smallest id of a document that holds a chunk of it first; that
     occurrence is not listed.  Chunks end inside a passage, so a run is up to
     some twenty words shorter than the text it shares; runs under ``min_words``
-    are left alone.  NULL and blank texts have no passages; rows without an id
-    are not compared.
+    are left alone.  NULL and blank texts have no passages.
+
+    Documents are compared row by row: of one that is stored twice, or of two
+    that share an id, the row that comes later repeats the other.  Rows without
+    an id come after all others.
     """
-    ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    chunks = write_table(ids.mapInArrow(_chunk, "id long, digests array<long>, firsts array<int>, n_words int"),
-                         run_dir(docs.sparkSession, "chunks"))
-    # Place in the corpus as one number: unlike a struct, its minimum is a hash aggregate.
-    place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("chunk")
-    each = chunks.select("id", F.posexplode("digests").alias("chunk", "digest")).withColumn("place", place)
-    repeated = write_table(
-        each.groupBy("digest").agg(F.count("*").alias("n"), F.min("place").alias("kept"), F.min("id").alias("kept_id"))
-        .where("n > 1").drop("n"), run_dir(docs.sparkSession, "repeated-chunks"))
-    again = each.join(repeated, "digest").where("place != kept").select("id", "chunk", "kept_id")
-    in_text = Window.partitionBy("id").orderBy("chunk")
-    runs = again.withColumn("run", F.col("chunk") - F.row_number().over(in_text)).groupBy("id", "run").agg(
-        F.min("chunk").alias("first"), F.max("chunk").alias("last"), F.min("kept_id").alias("kept_id"))
-    placed = runs.join(chunks.select("id", "firsts", "n_words"), "id").select(
-        "id", "kept_id", F.get("firsts", "first").alias("first_word"),
-        F.coalesce(F.get("firsts", F.col("last") + 1), "n_words").alias("end_word"))
-    return placed.where(F.col("end_word") - F.col("first_word") >= min_words).select(
-        F.col("id").alias(id_col), "first_word", "end_word", "kept_id")
+    return _passages(docs, id_col, text_col, min_words).select(F.col("id").alias(id_col), "first_word", "end_word", "kept_id")
 
 
 @F.pandas_udf(StringType())
@@ -113,8 +120,9 @@ def _cut_words(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 20) -> DataFrame:
     """The documents with each passage kept in its first place only; changed texts have single spaces between words."""
-    spans = repeated_passages(docs, id_col, text_col, min_words).groupBy(F.col(id_col).alias("_id")).agg(
-        F.collect_list("first_word").alias("_starts"), F.collect_list("end_word").alias("_ends"))
-    joined = docs.join(spans, docs[id_col] == spans["_id"], "left")
-    text = _cut_words(F.col(text_col), "_starts", "_ends")
-    return joined.select(*[F.when(F.col("_id").isNull(), docs[c]).otherwise(text).alias(c) if c == text_col else docs[c] for c in docs.columns])
+    rows = with_row_key(docs)
+    spans = _passages(rows, id_col, text_col, min_words).groupBy(F.col("key").alias(ROW_KEY)).agg(
+        F.collect_list("first_word").alias("starts"), F.collect_list("end_word").alias("ends"))
+    joined = whole_rows(rows, docs.columns).join(spans, ROW_KEY, "left")
+    text = F.when(F.col("starts").isNull(), F.col("row")[text_col]).otherwise(_cut_words(F.col("row")[text_col], "starts", "ends"))
+    return joined.select(*[(text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])

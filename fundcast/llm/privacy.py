@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundcast.runtime import ROW_KEY, run_dir, with_row_key, write_table
+from fundcast.runtime import ROW_KEY, run_dir, whole_rows, with_row_key, write_table
 
 _PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _LUHN = """aggregate(sequence(1, length(digits)), 0, (s, i) -> s + if((length(digits) - i) % 2 = 0,
@@ -180,12 +180,11 @@ def sanitise(docs: DataFrame, text_col: str = "text", rule: Disclosure = Disclos
     labelled = [F.transform(k.name, _labelled(lambda s, label=f"[{k.name.upper()}]": F.lit(label))) for k in KINDS]
     words = F.transform("term", _labelled(lambda s: F.when(s["disclosure"] >= rule.remove_from, "").otherwise("[WORD]")))
     masks = write_table(
-        spans.select(F.col(ROW_KEY).alias("_id"), F.aggregate(F.array_sort(F.concat(*labelled, words)), _no_spans(), _disjoint).alias("_mask"))
-        .where(F.size("_mask") > 0), run_dir(docs.sparkSession, "masks"))
-    joined = docs.join(masks, docs[ROW_KEY] == masks["_id"], "left").withColumn("_text", docs[text_col])
-    clean = _replaced("_text", "_mask", "s.label")
-    return joined.select(*[F.when(F.col("_id").isNull(), docs[c]).otherwise(clean).alias(c) if c == text_col else docs[c]
-                           for c in columns])
+        spans.select(ROW_KEY, F.aggregate(F.array_sort(F.concat(*labelled, words)), _no_spans(), _disjoint).alias("mask"))
+        .where(F.size("mask") > 0), run_dir(docs.sparkSession, "masks"))
+    joined = whole_rows(docs, columns).join(masks, ROW_KEY, "left").withColumn("text", F.col("row")[text_col])
+    clean = F.when(F.col("mask").isNull(), F.col("text")).otherwise(_replaced("text", "mask", "s.label"))
+    return joined.select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in columns])
 
 
 def _labelled(label: Callable[[Column], Column]) -> Callable[[Column], Column]:

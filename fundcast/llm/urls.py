@@ -9,6 +9,7 @@ stack.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -80,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
 
 def _sweeper(default: str):
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stack: list[tuple[str, dict[str, str], str]] = []  # reversed host, verdicts by path, host
+        stack: list[tuple[str, dict[str, str], str, list[int]]] = []  # reversed host, verdicts by path, host, lengths of the paths
         for batch in batches:
             rows = []
             for id_, host, path, key, verdict in zip(*(c.to_pylist() for c in batch.columns)):
@@ -91,16 +92,19 @@ def _sweeper(default: str):
                     rows.append((id_, host, path, best[2], best[3] or default))
                 else:
                     if not stack or stack[-1][0] != key:
-                        stack.append((key, {}, host))
+                        stack.append((key, {}, host, []))
                     stack[-1][1][path] = verdict
+                    at = bisect_left(lengths := stack[-1][3], len(path))
+                    if lengths[at:at + 1] != [len(path)]:
+                        lengths.insert(at, len(path))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, (_, t) in enumerate(_OUT)], [n for n, _ in _OUT])
     return sweep
 
 
-def _longest(frame: tuple[str, dict[str, str], str], path: str) -> tuple[int, int, str | None, str | None]:
+def _longest(frame: tuple[str, dict[str, str], str, list[int]], path: str) -> tuple[int, int, str | None, str | None]:
     """The rule of one host with the longest start of ``path``, as (length, host length, rule, verdict)."""
-    _, verdicts, host = frame
-    for size in sorted({len(p) for p in verdicts}, reverse=True):
-        if (verdict := verdicts.get(path[:size])) is not None and len(path) >= size:
+    _, verdicts, host, lengths = frame
+    for size in reversed(lengths[:bisect_right(lengths, len(path))]):
+        if (verdict := verdicts.get(path[:size])) is not None:
             return len(host) + size, len(host), host + path[:size], verdict
     return NO_RULE

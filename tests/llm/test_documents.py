@@ -301,6 +301,32 @@ def test_rows_without_an_id_or_with_a_repeated_one_are_handled_like_others(spark
     assert len(decontamination.find_test_items(docs, items.union(items), automaton_bytes=40).collect()) == 4
 
 
+def test_passages_of_rows_without_an_id_or_stored_twice(spark):
+    rng = random.Random(12)
+    shared, other = (" ".join(f"{rng.choice('abcdefgh')}{rng.randint(0, 999)}" for _ in range(150)) for _ in range(2))
+    rows = [(7, shared), (7, shared), (None, shared), (None, shared), (9, other), (9, shared), (3, "short text")]
+    docs = spark.createDataFrame([(i, t, "s", 7, "kept") for i, t in rows], SCHEMA).repartition(3)
+    found = passages.repeated_passages(docs).collect()
+    assert sorted(str(r.doc_id) for r in found) == ["7", "9", "None", "None"]
+    assert all(r.kept_id == 7 and r.first_word == 0 and r.end_word == 150 for r in found)
+    left = passages.drop_repeated_passages(docs)
+    assert left.columns == docs.columns and sorted(r.text for r in left.collect()) == sorted(["", "", "", "", shared, other, "short text"])
+
+
+def test_licenses_of_rows_without_an_id_or_with_a_repeated_one(spark):
+    notice = "Released under the MIT License."
+    docs = spark.createDataFrame([(i, t, "s", 7, "kept") for i, t in [(None, notice), (None, "prose"), (1, notice), (1, "prose"), (1, None)]], SCHEMA)
+    rows = [(r.doc_id, r.text_license, r.notices) for r in licenses.scan_licenses(docs, licenses.known_digests(spark)).collect()]
+    assert sorted(rows, key=str) == sorted([(None, "MIT", ["MIT"]), (None, None, []), (1, "MIT", ["MIT"]), (1, None, []), (1, None, [])], key=str)
+
+
+def test_small_sources_get_their_share(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "s", 7, "kept"), (2, "one two " * 50, "t", 7, "kept"), (3, None, "u", 7, "kept")], SCHEMA)
+    for table in (docs, docs.where("doc_id = 1")):
+        sources = {r.doc_id: (r.taken, r.target) for r in mixing.mix_sources(table).collect()}
+        assert all(abs(taken - target) <= 1 for taken, target in sources.values()) and sources[1][0] > 0
+
+
 def test_empty_table(spark):
     empty = documents(spark, ["x"]).where("doc_id < 0")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")

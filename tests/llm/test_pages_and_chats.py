@@ -66,30 +66,35 @@ def test_longest_url_rule_wins(spark):
     assert urls.judge_urls(pages.where("page_id < 0"), table).count() == 0
 
 
+def rendered_plainly(turns):
+    """Rendered text and learned passages by (conversation, speaker) of (conversation, turn, speaker, text) rows."""
+    out = {}
+    for conv in {t[0] for t in turns}:
+        messages = sorted({(t[1] is None, t[1] or 0, t[2] or "unknown", (t[3] or "").replace("<|im_end|>", "< |im_end|>")) for t in turns if t[0] == conv})
+        for me in {m[2] for m in messages} - {"system"}:
+            text, learned = "", []
+            for *_, speaker, said in messages:
+                role = "system" if speaker == "system" else "assistant" if speaker == me else f"user name={speaker}"
+                text += f"<|im_start|>{role}\n"
+                learned += [(len(text), len(text) + len(said) + 10)] * (speaker == me)
+                text += f"{said}<|im_end|>\n"
+            out[conv, me] = (len(messages), text, learned)
+    return out
+
+
 def test_every_speaker_becomes_the_assistant(spark):
-    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bo", "Yo <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None),
-             (1, 99, "cy", "Late"), (2, None, None, "Lost"), (3, 0, "system", "Alone")]
-    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    rows = {(r.conv_id, r.segment, r.perspective): r for r in dialogue.rotate_perspectives(table).collect()}
-    assert set(rows) == {(1, 0, "ann"), (1, 0, "bo"), (1, 1, "cy"), (2, None, "unknown")}
-    ann = rows[1, 0, "ann"]
-    assert ann.rendered == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n"
-                            "<|im_start|>user name=bo\nYo < |im_end|><|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
-    assert [ann.rendered[s.start:s.end] for s in ann.train_spans] == ["Hi<|im_end|>", "<|im_end|>"]
-    assert [rows[1, 0, "bo"].rendered[s.start:s.end] for s in rows[1, 0, "bo"].train_spans] == ["Yo < |im_end|><|im_end|>"]
-
-
-def test_long_conversations_keep_their_context(spark):
-    # Made-up turns: a question at the end of one segment is answered at the start of the next.
-    turns = [(1, 0, "system", "Be kind."), (1, 5, "bo", "Early"), (1, 127, "ann", "Why?"), (1, 128, "bo", "Because."), (1, 300, "ann", "Ah."),
-             (1, None, "ann", "Lost")]
-    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    rows = {(r.segment, r.perspective): r for r in dialogue.rotate_perspectives(table).collect()}
-    assert set(rows) == {(0, "bo"), (1, "ann"), (2, "bo"), (4, "ann"), (None, "ann")}
-    reply = rows[2, "bo"]
-    assert reply.rendered == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=ann\nWhy?<|im_end|>\n"
-                              "<|im_start|>assistant\nBecause.<|im_end|>\n")
-    assert [reply.rendered[s.start:s.end] for s in reply.train_spans] == ["Because.<|im_end|>"] and reply.n_messages == 1
-    assert rows[4, "ann"].rendered.startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=bo\nBecause.")
-    assert rows[None, "ann"].rendered == "<|im_start|>assistant\nLost<|im_end|>\n"
-    assert rows[1, "ann"].rendered.count("Be kind.") == 1
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi é😀"), (1, 2, "bo", "Yo <|im_end|>"), (1, 3, "ann", None), (1, 3, "ann", None),
+             (1, 99, "cy", "Late"), (1, None, "ann", "Lost"), (2, None, None, "Lost"), (3, 0, "system", "Alone"), (None, 1, "bo", "Nowhere")]
+    turns += [(4, i, ["ann", "bo", "cy"][i * i % 3], f"turn {i} " * (i % 4)) for i in range(200)]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)
+    rows = {(r.conv_id, r.perspective): (r.n_messages, r.rendered, [tuple(s) for s in r.train_spans])
+            for r in dialogue.rotate_perspectives(table).collect()}
+    assert rows == rendered_plainly(turns) and len([k for k in rows if k[0] == 4]) == 2
+    assert rows[1, "ann"][1].startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi é😀<|im_end|>\n<|im_start|>user name=bo\n")
+    assert dialogue.rotate_perspectives(table.where("turn < 0")).count() == 0
+
+
+def test_path_rules_do_not_slow_each_url():
+    frame = ("com.example", {f"/p{i:06}": "block" for i in range(10000)} | {"/": "allow"}, "example.com", [1, 8])
+    assert urls._longest(frame, "/p000123/x")[2:] == ("example.com/p000123", "block")
+    assert urls._longest(frame, "/q")[2:] == ("example.com/", "allow") and urls._longest(frame, "") == urls.NO_RULE
