@@ -9,6 +9,7 @@ in a pass of its own, so what is sent to executors stays bounded.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -33,54 +34,70 @@ def normal_words(text: bytes | None) -> list[bytes]:
 class SuffixAutomaton:
     """Every word sequence of the items, with the items that hold each sequence of ``window`` words.
 
-    An item of fewer words counts as one window of its own length.
+    An item of fewer words counts as one window of its own length.  Most states
+    have one word that follows, so it is kept in flat arrays and only further
+    ones in ``more``; an automaton takes some 15 bytes of memory for each of text.
     """
 
     def __init__(self, items: Iterable[tuple[str | None, bytes | None]], window: int) -> None:
-        self.window, self.ids = window, {}
-        self.next: list[dict[int, int]] = [{}]
-        self.link, self.length = [-1], [0]
-        texts = [(item, [self.ids.setdefault(w, len(self.ids)) for w in normal_words(text)]) for item, text in items]
+        self.ids: dict[bytes, int] = {}
+        self.word, self.to, self.more = array("i", [-1]), array("i", [-1]), {}
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        texts = [(item, array("i", [self.ids.setdefault(w, len(self.ids)) for w in normal_words(text)])) for item, text in items]
         texts = [(item, words) for item, words in texts if words]
         self.shortest = min([window, *(len(words) for _, words in texts)])
         for _, words in texts:
             at = 0
             for word in words:
                 at = self._extend(at, word)
-        #: By state: (length, item) of the windows that end there.
-        self.windows: dict[int, set[tuple[int, str | None]]] = {}
-        for item, words in texts:
+        #: The windows that end in state s are those from ``first[s]`` to ``first[s + 1]``, with their lengths and items.
+        self.items, ends = [item for item, _ in texts], array("i")
+        for number, (_, words) in enumerate(texts):
             at, size = 0, min(window, len(words))
             for i, word in enumerate(words):
-                at = self.next[at][word]
+                at = self._next(at, word)
                 if i + 1 >= size:
-                    self.windows.setdefault(self._suffix(at, size), set()).add((size, item))
+                    ends.extend((self._suffix(at, size), size, number))
+        windows = np.unique(np.frombuffer(ends, np.intc).reshape(-1, 3), axis=0) if ends else np.zeros((0, 3), np.intc)
+        first = np.searchsorted(windows[:, 0], np.arange(len(self.link) + 1))
+        self.first, self.sizes, self.owners = (array("i", c.astype(np.intc).tobytes()) for c in (first, windows[:, 1], windows[:, 2]))
+
+    def _next(self, state: int, word: int) -> int:
+        """The state that ``word`` leads to; -1 if none."""
+        return self.to[state] if self.word[state] == word else self.more.get(state, {}).get(word, -1)
+
+    def _connect(self, state: int, word: int, to: int) -> None:
+        if self.word[state] in (-1, word):
+            self.word[state], self.to[state] = word, to
+        else:
+            self.more.setdefault(state, {})[word] = to
 
     def _extend(self, last: int, word: int) -> int:
         """The state of the item's words so far plus ``word``; states are split where their sequences part."""
-        known = self.next[last].get(word)
-        if known is not None:
+        known = self._next(last, word)
+        if known != -1:
             return known if self.length[known] == self.length[last] + 1 else self._split(last, word, known)
-        new = self._state({}, 0, self.length[last] + 1)
-        while last != -1 and word not in self.next[last]:
-            self.next[last][word] = new
+        new = self._state(0, self.length[last] + 1)
+        while last != -1 and (known := self._next(last, word)) == -1:
+            self._connect(last, word, new)
             last = self.link[last]
         if last != -1:
-            known = self.next[last][word]
             self.link[new] = known if self.length[known] == self.length[last] + 1 else self._split(last, word, known)
         return new
 
-    def _state(self, following: dict[int, int], link: int, length: int) -> int:
-        self.next.append(following)
-        self.link.append(link)
-        self.length.append(length)
-        return len(self.next) - 1
+    def _state(self, link: int, length: int) -> int:
+        for column, value in ((self.word, -1), (self.to, -1), (self.link, link), (self.length, length)):
+            column.append(value)
+        return len(self.link) - 1
 
     def _split(self, last: int, word: int, known: int) -> int:
-        copy = self._state(dict(self.next[known]), self.link[known], self.length[last] + 1)
+        copy = self._state(self.link[known], self.length[last] + 1)
+        self.word[copy], self.to[copy] = self.word[known], self.to[known]
+        if known in self.more:
+            self.more[copy] = dict(self.more[known])
         self.link[known] = copy
-        while last != -1 and self.next[last].get(word) == known:
-            self.next[last][word] = copy
+        while last != -1 and self._next(last, word) == known:
+            self._connect(last, word, copy)
             last = self.link[last]
         return copy
 
@@ -102,27 +119,28 @@ class SuffixAutomaton:
         return len(words), starts, ends, sorted(i for i in items if i is not None)
 
     def _read(self, words: list[int], offset: int, starts: list[int], ends: list[int], items: set) -> None:
+        follows, to, more, link, first = self.word, self.to, self.more, self.link, self.first
         state = length = 0
         for i, word in enumerate(words, offset + 1):
-            while state and word not in self.next[state]:
-                state = self.link[state]
+            while (after := to[state] if follows[state] == word else more[state].get(word, -1) if state in more else -1) == -1 and state:
+                state = link[state]
                 length = self.length[state]
-            if word in self.next[state]:
-                state, length = self.next[state][word], length + 1
+            if after != -1:
+                state, length = after, length + 1
             if length < self.shortest:
                 continue
             at = state
             while at > 0:
-                for size, item in self.windows.get(at, ()):
-                    if size <= length:
-                        items.add(item)
+                for k in range(first[at], first[at + 1]):
+                    if (size := self.sizes[k]) <= length:
+                        items.add(self.items[self.owners[k]])
                         start = i - size
                         while starts and ends[-1] >= start:
                             start = min(start, starts.pop())
                             ends.pop()
                         starts.append(start)
                         ends.append(i)
-                at = self.link[at]
+                at = link[at]
 
 
 def _matcher(automaton) -> object:
@@ -133,7 +151,7 @@ def _matcher(automaton) -> object:
 
 
 def find_test_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    item_col: str = "item_id", window: int = 10, automaton_bytes: int = 64 << 20) -> DataFrame:
+                    item_col: str = "item_id", window: int = 10, automaton_bytes: int = 32 << 20) -> DataFrame:
     """One row per document: ``n_words``, the word spans that occur in test items and those items' ids as strings.
 
     ``starts`` and ``ends`` are disjoint and in order.  NULL texts have no
