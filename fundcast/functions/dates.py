@@ -20,23 +20,12 @@ EXCHANGE_UTC_OFFSET_SECONDS = 5 * 3600 + 30 * 60
 _MICROS_PER_DAY = 86_400 * 1_000_000
 
 
-def parse_date(col: Column | str, formats: list[str] | tuple[str, ...] = (DAY_FIRST, MONTH_FIRST, ISO)) -> Column:
-    """First format that parses wins; NULL when none does."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(*[F.try_to_date(c, f) for f in formats])
-
-
 def parse_period(col: Column | str) -> Column:
     """Month text as ``M/d/yyyy`` when it holds a slash, else ISO ``yyyy-MM-dd``."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.contains("/"), F.try_to_date(c, MONTH_FIRST)).otherwise(F.try_to_date(c, ISO))
 
 
-def format_date(col: Column | str, fmt: str = ISO) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.date_format(c, fmt)
-
-
 def local_date(ts: Column | str, offset_seconds: int = EXCHANGE_UTC_OFFSET_SECONDS) -> Column:
     """Calendar date of an instant at a fixed UTC offset.
 
@@ -48,12 +37,6 @@ def local_date(ts: Column | str, offset_seconds: int = EXCHANGE_UTC_OFFSET_SECON
     return F.date_from_unix_date(days.cast("int"))
 
 
-def calendar_columns(ts: Column | str) -> dict[str, Column]:
-    """Month, quarter and year of a date, as integer columns."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return {"month": F.month(c), "quarter": F.quarter(c), "year": F.year(c)}
-
-
 def is_month_start(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return F.dayofmonth(c) == 1

@@ -36,12 +36,6 @@ def error_measures(actual: str, pred: str) -> list[Column]:
     ]
 
 
-def forecast_errors(df: DataFrame, keys: list[str], actual: str, pred: str) -> DataFrame:
-    """RMSE and MAE per key over rows where both values exist."""
-    paired = df.filter(F.col(actual).isNotNull() & F.col(pred).isNotNull())
-    return paired.groupBy(*keys).agg(*error_measures(actual, pred))
-
-
 def safe_corr(x: str, y: str) -> Column:
     """Pearson correlation; NULL (not an error) when either side is constant."""
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))

@@ -12,53 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundcast.functions.returns import simple_return
-
 
 def series_window(keys: list[str], ts: str):
     return Window.partitionBy(*keys).orderBy(ts)
 
 
-def pct_change_col(value: str, keys: list[str], ts: str) -> Column:
-    w = series_window(keys, ts)
-    return simple_return(F.col(value), F.lag(value, 1).over(w))
-
-
-def pct_change(df: DataFrame, keys: list[str], ts: str, col: str, out: str | None = None) -> DataFrame:
-    """``x / previous x - 1``; NULL at the first row, for NULLs and a zero previous value."""
-    return df.withColumn(out or f"{col}_pct", pct_change_col(col, keys, ts))
-
-
 def lag_columns(value: str, keys: list[str], ts: str, lags=(1, 2, 3), prefix: str | None = None) -> dict[str, Column]:
     w = series_window(keys, ts)
     p = prefix or f"{value}_lag"
     return {f"{p}{k}": F.lag(value, k).over(w) for k in lags}
 
 
-def lag_features(df: DataFrame, keys: list[str], ts: str, cols: list[str], lags=(1, 2, 3)) -> DataFrame:
-    out = {}
-    for c in cols:
-        out.update(lag_columns(c, keys, ts, lags))
-    return df.withColumns(out)
-
-
-def difference_col(value: str, keys: list[str], ts: str) -> Column:
-    return F.col(value) - F.lag(value, 1).over(series_window(keys, ts))
-
-
-def difference(df: DataFrame, keys: list[str], ts: str, col: str, out: str | None = None) -> DataFrame:
-    return df.withColumn(out or f"{col}_diff", difference_col(col, keys, ts))
-
-
 def expanding_mean_col(value: str, keys: list[str], ts: str) -> Column:
     w = series_window(keys, ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.avg(value).over(w)
 
 
-def expanding_mean(df: DataFrame, keys: list[str], ts: str, cols: list[str]) -> DataFrame:
-    return df.withColumns({f"{c}_expmean": expanding_mean_col(c, keys, ts) for c in cols})
-
-
 def rolling_mean_col(value: str, keys: list[str], ts: str, size: int) -> Column:
     """Mean of the ``size`` rows ending here; NULL unless all of them exist and are non-NULL."""
     w = series_window(keys, ts).rowsBetween(1 - size, Window.currentRow)
@@ -71,14 +40,6 @@ def rolling_std_col(value: str, keys: list[str], ts: str, size: int) -> Column:
     return F.when(F.count(value).over(w) == size, F.stddev_samp(value).over(w))
 
 
-def rolling_mean(df: DataFrame, keys: list[str], ts: str, cols: list[str], sizes=(3, 6, 12)) -> DataFrame:
-    return df.withColumns({f"{c}_roll{n}": rolling_mean_col(c, keys, ts, n) for c in cols for n in sizes})
-
-
-def rolling_std(df: DataFrame, keys: list[str], ts: str, cols: list[str], sizes=(3, 6, 12)) -> DataFrame:
-    return df.withColumns({f"{c}_std{n}": rolling_std_col(c, keys, ts, n) for c in cols for n in sizes})
-
-
 def serial_number(df: DataFrame, keys: list[str], ts: str, out: str = "sno") -> DataFrame:
     """0-based position of each row within its series, in ``ts`` order."""
     return df.withColumn(out, (F.row_number().over(series_window(keys, ts)) - 1).cast("bigint"))

@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from fundcast.operators import arima as A
 from fundcast.operators import boosting as B
-from fundcast.operators import decompose as Dc
 from fundcast.operators import periods as Pr
 from fundcast.operators.diagnostics import pearson_screen
 from fundcast.operators.features import FEATURE_ORDER, REGRESSOR_COLUMNS, feature_array, forecast_features, fraction_split, series_features
 from fundcast.plans import macro as M
 from fundcast.runtime import run_dir, table_path, write_table
-from fundcast.sources.macro import REGRESSORS, SERIES_KEYS, TARGET
+from fundcast.sources.macro import REGRESSORS, SERIES_KEYS
 
 KEYS = ["region_id"]
 AUTO_REGRESSORS = ["food", "brent", "fx"]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fundcast.functions.returns import log_return, simple_return
 from fundcast.operators.aggregates import annual_measures
 from fundcast.operators.windows import head_tail, series_window
-from fundcast.runtime import run_dir, table_path, write_table
+from fundcast.runtime import replace_partitions, run_dir, table_path, write_table
 from fundcast.sources import candles as C
 from fundcast.sources.commodities import unpivot_tickers
 from fundcast.sources.tables import read_table
@@ -76,6 +76,13 @@ def index_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(index_returns_lazy(spark, data_dir), table_path(run_dir(spark, "index_returns"), "index_returns"))
 
 
+def export_index_returns(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Daily index returns as headed CSV files below ``folder``, by year; only the years that the input covers are replaced."""
+    dated = index_returns_lazy(spark, data_dir).withColumn("year", F.date_format("trade_date", "yyyy").cast("int"))
+    # One file a year: an index has some 250 trading days in it.
+    return replace_partitions(dated.repartition("year"), folder or f"{run_dir(spark, 'index_returns')}/csv", "year", "csv")
+
+
 def market_annual_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_index_metrics(index_returns_lazy(spark, data_dir))
 

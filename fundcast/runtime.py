@@ -55,6 +55,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, by: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` into the table at ``path``, replacing only the partitions that it has rows for; the whole table read back."""
+    df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True).partitionBy(by).save(path)
+    return df.sparkSession.read.format(fmt).schema(df.schema).option("header", True).load(path).select(*df.columns)
+
+
 def with_row_key(df: DataFrame) -> DataFrame:
     """``df`` with a unique ``ROW_KEY`` for every row; written if it had none, so that every later read sees the same keys."""
     if ROW_KEY in df.columns:

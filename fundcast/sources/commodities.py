@@ -33,9 +33,3 @@ def unpivot_tickers(df: DataFrame, date_col: str = "trade_date") -> DataFrame:
         any_value = any_value | F.col(field).isNotNull()
     return long.filter(any_value).select(
         date_col, "ticker", *[F.col(f).cast("double" if f != "volume" else "bigint").alias(f) for f in PRICE_FIELDS])
-
-
-def select_price_field(df: DataFrame, field: str = "close", date_col: str = "trade_date") -> DataFrame:
-    """One field of every ticker, long: (date, ticker, value)."""
-    rows = [F.struct(F.lit(t.lower()).alias("ticker"), F.col(f"{field}.{t}").alias(field)) for t in tickers_of(df, field)]
-    return df.select(date_col, F.inline(F.array(*rows)))

@@ -12,18 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundcast.runtime import replace_partitions
+
 SERIES_RECORD = "region_id long, series_key string, period string, value double, unit string, loaded_at timestamp"
 #: Quotes inside quoted text are doubled; times keep their microseconds.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def replace_partitions(df: DataFrame, path: str, by: str) -> DataFrame:
-    """Write ``df`` into the table at ``path``, replacing only the partitions that it has rows for; the whole table read back."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def load_series_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Load the headed CSV files below ``folder`` into ``table``, one row per record.
 
