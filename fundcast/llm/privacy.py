@@ -67,16 +67,21 @@ def matches(text: Column, pattern: str, keep: Callable[[Column], Column] | None
 
     The text between matches gives the places.
     """
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    pairs = F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap"))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
-
-    def place(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
+    def part(pair: Column) -> Column:
+        start = F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
-        more = F.concat(state["spans"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
-        return F.struct(end.alias("at"), (F.when(keep(pair["value"]), more).otherwise(state["spans"]) if keep else more).alias("spans"))
-    return F.aggregate(pairs, none, place, lambda s: s["spans"])
+        span = F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))
+        return F.struct(end.alias("size"), (F.when(keep(pair["value"]), span).otherwise(nothing) if keep else span).alias("spans"))
+
+    def append(done: Column, more: Column) -> Column:
+        moved = F.transform(more["spans"], lambda s: F.struct(
+            (s["start"] + done["size"]).alias("start"), (s["end"] + done["size"]).alias("end"), s["value"].alias("value")))
+        return F.struct((done["size"] + more["size"]).alias("size"), F.concat(done["spans"], moved).alias("spans"))
+
+    nothing = F.array().cast(f"array<{SPAN}>")
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    pairs = _bound(found, lambda f: F.arrays_zip(f.alias("value"), F.slice(gaps, 1, F.size(f)).alias("gap")))
+    return _joined(F.transform(pairs, part), F.struct(F.lit(0).alias("size"), nothing.alias("spans")), append)["spans"]
 
 
 def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -108,18 +113,19 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     start = lambda s: F.greatest(s["start"] - rule.reach, F.lit(0))
     size = lambda s: s["end"] + rule.reach - start(s)
     # Words that the ends of the surroundings may have cut are left out.
-    inner = lambda s: F.regexp_replace(F.regexp_replace(
-        F.substring(F.col("bare"), start(s) + 1, size(s)), F.when(start(s) > 0, r"^\p{L}+").otherwise("^$"), F.lit("")),
-        F.when(s["end"] + rule.reach < F.char_length("text"), r"\p{L}+$").otherwise("^$"), F.lit(""))
+    inner = lambda s, d: F.regexp_replace(F.regexp_replace(
+        _piece(d["bare"], start(s), size(s)), F.when(start(s) > 0, r"^\p{L}+").otherwise("^$"), F.lit("")),
+        F.when(s["end"] + rule.reach < d["size"], r"\p{L}+$").otherwise("^$"), F.lit(""))
+    cut = F.struct(_cut(F.col("text")).alias("text"), _cut(F.col("bare")).alias("bare"), F.char_length("text").alias("size"))
+    mentions = _bound(cut, lambda d: F.transform("all", lambda s: F.struct(
+        s["label"].alias("identifier"), F.xxhash64(_piece(d["text"], start(s), size(s))).alias("place"), _terms(inner(s, d)).alias("near"))))
     # Identifiers are blanked out, so that the other words keep their places.
-    bare = _replaced("text", "disjoint", "repeat(' ', s.end - s.start)")
+    bare = _replaced("text", "disjoint", lambda s: F.repeat(F.lit(" "), s["end"] - s["start"]))
     found = write_table(
-        find_identifiers(docs, id_col, text_col).withColumn("all", spans).withColumn("disjoint", F.aggregate("all", _no_spans(), _disjoint))
+        find_identifiers(docs, id_col, text_col).withColumn("all", spans).withColumn("disjoint", _disjoint(F.col("all")))
         .withColumn("bare", F.when(F.size("all") > 0, bare)).select(
             F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), *kinds, "bare", F.xxhash64("text").alias("copy"),
-            F.transform("all", lambda s: F.struct(
-                s["label"].alias("identifier"), F.xxhash64(F.substring(F.col("text"), start(s) + 1, size(s))).alias("place"),
-                _terms(inner(s)).alias("near"))).alias("mentions")), f"{out}/identifiers")
+            F.when(F.size("all") > 0, mentions).otherwise(F.array()).alias("mentions")), f"{out}/identifiers")
     holders = found.select("row", F.explode(F.array_distinct("mentions.identifier")).alias("identifier"))
     telling = write_table(telling_terms(docs, found, holders, text_col, rule), f"{out}/telling")
     by_identifier = telling.groupBy("identifier").agg(F.collect_list(F.struct("term", "disclosure")).alias("telling"))
@@ -180,10 +186,10 @@ def sanitise(docs: DataFrame, text_col: str = "text", rule: Disclosure = Disclos
     labelled = [F.transform(k.name, _labelled(lambda s, label=f"[{k.name.upper()}]": F.lit(label))) for k in KINDS]
     words = F.transform("term", _labelled(lambda s: F.when(s["disclosure"] >= rule.remove_from, "").otherwise("[WORD]")))
     masks = write_table(
-        spans.select(ROW_KEY, F.aggregate(F.array_sort(F.concat(*labelled, words)), _no_spans(), _disjoint).alias("mask"))
+        spans.select(ROW_KEY, _disjoint(F.array_sort(F.concat(*labelled, words))).alias("mask"))
         .where(F.size("mask") > 0), run_dir(docs.sparkSession, "masks"))
     joined = whole_rows(docs, columns).join(masks, ROW_KEY, "left").withColumn("text", F.col("row")[text_col])
-    clean = F.when(F.col("mask").isNull(), F.col("text")).otherwise(_replaced("text", "mask", "s.label"))
+    clean = F.when(F.col("mask").isNull(), F.col("text")).otherwise(_replaced("text", "mask", lambda s: s["label"]))
     return joined.select(*[(clean if c == text_col else F.col("row")[c]).alias(c) for c in columns])
 
 
@@ -191,20 +197,47 @@ def _labelled(label: Callable[[Column], Column]) -> Callable[[Column], Column]:
     return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), label(s).alias("label"))
 
 
-def _replaced(text: str, spans: str, label: str) -> Column:
-    """Column ``text`` with each ``s`` of its sorted disjoint ``spans`` replaced by the expression ``label``."""
-    pieces = F.expr(f"""transform({spans}, (s, i) -> concat(substring({text}, 1 + if(i = 0, 0, get({spans}, i - 1).end),
-                                                                s.start - if(i = 0, 0, get({spans}, i - 1).end)), {label}))""")
-    return F.concat(F.array_join(pieces, ""), F.expr(f"substring({text}, 1 + element_at({spans}, -1).end)"))
+def _replaced(text: str, spans: str, label: Callable[[Column], Column]) -> Column:
+    """Column ``text`` with each of its sorted disjoint ``spans`` replaced by its ``label``."""
+    def put_in(cut: Column) -> Column:
+        end = lambda i: F.coalesce(F.get(spans, i - 1)["end"], F.lit(0))
+        pieces = F.transform(spans, lambda s, i: F.concat(_piece(cut, end(i), s["start"] - end(i)), label(s)))
+        return F.concat(F.array_join(pieces, ""), _piece(cut, end(F.size(spans)), F.char_length(text)))
+    return _bound(_cut(F.col(text)), put_in)
+
+
+def _disjoint(spans: Column) -> Column:
+    """Sorted ``spans`` (start, end, label) with those that overlap joined into one, which keeps the first label."""
+    def append(done: Column, more: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        inside = F.filter(more, lambda s: s["start"] < last["end"])
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], F.array_max(inside["end"])).alias("end"), last["label"].alias("label"))
+        return F.when(F.get(more, F.lit(0))["start"] < last["end"], F.concat(
+            F.slice(done, 1, F.size(done) - 1), F.array(longer), F.slice(more, F.size(inside) + 1, F.size(more)))).otherwise(F.concat(done, more))
+    return _joined(F.transform(spans, lambda s: F.array(s)), F.array().cast("array<struct<start: int, end: int, label: string>>"), append)
+
+
+# Texts may hold very many matches.  The helpers below keep the work on them near linear.
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _joined(parts: Column, none: Column, join: Callable[[Column, Column], Column], block: int = 256) -> Column:
+    """All ``parts`` joined by the associative ``join``: first within blocks, since every join copies what it has so far."""
+    def blocks(p: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(p), F.lit(1)), F.lit(block))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(p, i, F.lit(block)), none, join))
+    return F.aggregate(_bound(parts, blocks), none, join)
 
 
-def _no_spans() -> Column:
-    return F.array().cast("array<struct<start: int, end: int, label: string>>")
+def _cut(text: Column) -> Column:
+    """``text`` in pieces of 1024 characters: finding a place in a long string takes time for all that stands before it."""
+    return F.regexp_extract_all(text, F.lit("(?s).{1,1024}"), F.lit(0))
 
 
-def _disjoint(done: Column, span: Column) -> Column:
-    """Add ``span`` to sorted disjoint spans; one that overlaps the last extends it."""
-    last = F.try_element_at(done, F.lit(-1))
-    longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"), last["label"].alias("label"))
-    return F.when(span["start"] < last["end"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))).otherwise(
-        F.concat(done, F.array(span)))
+def _piece(cut: Column, start: Column, size: Column) -> Column:
+    """``size`` characters from ``start`` (from 0) of a text that was ``_cut``."""
+    near = F.slice(cut, F.shiftright(start, 10) + 1, F.shiftright(size, 10) + 2)
+    return F.substring(F.array_join(near, ""), start % 1024 + 1, size)

@@ -228,6 +228,20 @@ def test_words_that_disclose_an_identifier_are_masked(spark):
         assert "Zebedee" not in clean[i] and "zed@" not in clean[i] and " contact " in clean[i] and "[EMAIL]" in clean[i]
 
 
+def test_texts_with_thousands_of_identifiers(spark):
+    # Made-up addresses; some are longer than the pieces in which texts are read, some touch each other.
+    rng = random.Random(6)
+    text = "".join(rng.choice(["é😀 ", "write to ", "\n", f"u{i}@mail.example ", f"{i}@a.b@c.d ", "10.0.0.7 "]) for i in range(9000))
+    text += f"{'x' * 3000}@mail.example and {'y' * 1024}@mail.example"
+    row = privacy.find_identifiers(documents(spark, [text])).first()
+    for kind in ("email", "ip"):
+        pattern, holds = PATTERNS[kind]
+        expected = [m.span() for m in re.finditer(pattern, text) if holds(m[0], re.sub("[^0-9]", "", m[0]))]
+        assert len(expected) > 1000 and [(s.start, s.end) for s in row[kind]] == expected
+    masked = re.sub(PATTERNS["ip"][0], "[IP]", re.sub(PATTERNS["email"][0], "[EMAIL]", text))
+    assert privacy.sanitise(documents(spark, [text])).first().text == masked
+
+
 def test_disclosing_words_are_masked_however_far_from_the_identifier(spark):
     # Made-up people and addresses.
     gap = "green water table " * 20
