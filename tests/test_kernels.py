@@ -33,6 +33,18 @@ def test_stl_downweights_an_outlier():
     assert abs(trend[70] - (0.02 * 70)) < 1.0
 
 
+def test_stl_of_many_series_at_once():
+    table = np.stack([_seasonal_series(seed=i) for i in range(40)], axis=1)
+    together = stl(table)
+    for i in (0, 39):
+        assert all(np.allclose(part[:, i], alone, atol=1e-10) for part, alone in zip(together, stl(table[:, i])))
+
+
+def test_stl_of_two_years_does_not_hang_on_rounding():
+    y = _seasonal_series(24)  # two values a season, so the lines fit them exactly
+    assert all(np.allclose(a, b, atol=1e-9) for a, b in zip(stl(y), stl(y * (1 + 1e-15 * np.arange(24)))))
+
+
 def test_adf_separates_random_walk_from_noise():
     rng = np.random.default_rng(2)
     noise = rng.normal(size=200)
