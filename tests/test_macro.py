@@ -60,3 +60,18 @@ def test_stl_impute_keeps_observed_values(spark, small_dir):
     bad = joined.filter("NOT f.imputed AND NOT (f.value <=> i.value)").count()
     assert bad == 0
     assert imputed.count() == filled.count()
+
+
+def test_panel_is_spread_before_rows_are_compared(spark):
+    panel = clean_panel(_raw(spark, [(r, "X", "2020-01-01", 1.0, "u", "a", dt.datetime(2024, 1, 1)) for r in range(50)]))
+    plan = panel._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression")
+    assert panel.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_calendar_needs_no_join(spark):
+    rows = [(1, "X", D(2020, m, 1), float(m)) for m in (1, 2, 5)] + [(1, "X", D(2020, 3, 15), 9.0)]
+    table = Pr.regularize_monthly(spark.createDataFrame(rows, "region_id long, series_key string, period_date date, value double"), SERIES_KEYS)
+    assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.period_date.month, r.value) for r in table.collect() if r.value) == [(1, 1.0), (2, 2.0), (5, 5.0)]
+    assert [r.period_date.month for r in table.orderBy("period_date").collect()] == [1, 2, 3, 4, 5]
