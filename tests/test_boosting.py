@@ -52,6 +52,21 @@ def test_training_stops_in_order_and_keeps_the_best_round(rows):
         assert np.sqrt((e ** 2).mean()) == pytest.approx(errors[rounds - 1])
 
 
+def test_only_the_smaller_node_of_a_pair_is_counted(rows):
+    x, y, valid = rows
+    counted = []
+
+    def total(part):
+        if part.ndim == 4:
+            counted.append((part.shape[2], part[1, 0].sum()))
+        return part
+
+    cuts = [np.unique(np.quantile(x[:, f], np.arange(1, 64) / 64)) for f in range(N)]
+    grow(x, y, valid, np.arange(900, dtype=np.uint64), cuts, BoostParams(depth=3, max_rounds=1), total)
+    assert [nodes for nodes, _ in counted] == [1, 1, 2]
+    assert all(n <= counted[0][1] / 2 for _, n in counted[1:])
+
+
 def test_tasks_that_share_the_rows_grow_the_same_trees(spark, rows, monkeypatch, scratch):
     x, y, valid = rows
     table = spark.createDataFrame([(i, a.tolist(), float(b), bool(v)) for i, (a, b, v) in enumerate(zip(x, y, valid))],
