@@ -35,3 +35,7 @@ def test_lags_become_rows_after_they_are_summed(spark):
     steps = _steps(diagnostics.acf_table(_series(spark), ["series"]))
     kinds = [step.split("+- ")[-1].split()[0] for step in steps]
     assert kinds.index("Generate") < kinds.index("Aggregate")
+
+
+def test_lagged_products_do_not_widen_the_panel(spark):
+    assert not any("Window" in step for step in _steps(diagnostics.acf_table(_series(spark), ["series"])))
