@@ -7,6 +7,7 @@ import math
 
 import pytest
 
+from fundcast.operators import decompose as Dc
 from fundcast.operators import periods as Pr
 from fundcast.plans import macro
 from fundcast.sources.macro import SERIES_KEYS, clean_panel
@@ -69,6 +70,17 @@ def test_panel_is_spread_before_rows_are_compared(spark):
     assert panel.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_gaps_are_filled_in_one_pass(spark):
+    rows = [(1, "X", D(2020, m, 1), v) for m, v in ((1, None), (2, 1.0), (3, None), (4, 3.0), (5, None))] + [(2, "X", D(2020, 1, 1), None)]
+    filled = Pr.interpolate_time(spark.createDataFrame(rows, "region_id long, series_key string, period_date date, value double"), SERIES_KEYS)
+    imputed = Dc.stl_impute(filled, SERIES_KEYS)
+    plan = imputed._jdf.queryExecution().optimizedPlan().toString()
+    assert "unboundedfollowing" not in plan and "Union" not in plan
+    got = {(r.region_id, r.period_date.month): (r.value, r.imputed) for r in imputed.collect()}
+    assert got.pop((1, 3)) == (pytest.approx(1 + 2 * 29 / 60), True)
+    assert got == {(1, 1): (None, False), (1, 2): (1.0, False), (1, 4): (3.0, False), (1, 5): (3.0, True), (2, 1): (None, False)}
+
+
 def test_calendar_needs_no_join(spark):
     rows = [(1, "X", D(2020, m, 1), float(m)) for m in (1, 2, 5)] + [(1, "X", D(2020, 3, 15), 9.0)]
     table = Pr.regularize_monthly(spark.createDataFrame(rows, "region_id long, series_key string, period_date date, value double"), SERIES_KEYS)
