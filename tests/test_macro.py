@@ -10,6 +10,7 @@ import pytest
 from fundcast.operators import decompose as Dc
 from fundcast.operators import periods as Pr
 from fundcast.plans import macro
+from fundcast.sources import macro as panels
 from fundcast.sources.macro import SERIES_KEYS, clean_panel
 
 D = dt.date
@@ -70,6 +71,12 @@ def test_panel_is_spread_before_rows_are_compared(spark):
     assert panel.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_partitions_grow_with_the_panel(spark, monkeypatch):
+    monkeypatch.setattr(panels, "ROWS_PER_TASK", 5)
+    raw = _raw(spark, [(r, "X", "2020-01-01", 1.0, "u", "a", dt.datetime(2024, 1, 1)) for r in range(60)])
+    assert clean_panel(raw).rdd.getNumPartitions() == 13
+
+
 def test_gaps_are_filled_in_one_pass(spark):
     rows = [(1, "X", D(2020, m, 1), v) for m, v in ((1, None), (2, 1.0), (3, None), (4, 3.0), (5, None))] + [(2, "X", D(2020, 1, 1), None)]
     filled = Pr.interpolate_time(spark.createDataFrame(rows, "region_id long, series_key string, period_date date, value double"), SERIES_KEYS)
