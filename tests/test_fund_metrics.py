@@ -99,3 +99,9 @@ def test_rolling_moments_of_any_window(spark):
         assert g["vol_252"].to_numpy(float) == pytest.approx(expected, rel=1e-9, nan_ok=True)
         expected = [np.expm1(np.log1p(v[i - 6:i + 1]).sum()) if i >= 6 else np.nan for i in range(len(v))]
         assert g["ret_252"].to_numpy(float) == pytest.approx(expected, rel=1e-9, nan_ok=True)
+
+
+def test_partitions_grow_with_the_fetched_histories(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(funds, "FETCHES_PER_TASK", 1)
+    fetches = spark.read.parquet(f"{tiny_dir}/nav_fetches.parquet").count()
+    assert funds.history_by_scheme(spark, tiny_dir).rdd.getNumPartitions() == max(8, fetches + 1)
