@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fundcast.functions.returns import TRADING_DAYS
 from fundcast.kernels.value_at_risk import breach_report
 from fundcast.operators.windows import spread_by_key
-from fundcast.plans.funds import daily_returns, nav_history_lazy
+from fundcast.plans.funds import daily_returns, history_by_scheme, nav_history_lazy
 from fundcast.plans.market import commodity_daily_returns, index_returns_lazy, stitched_closes_lazy, unpivot_commodity_prices
 from fundcast.runtime import run_dir, write_table
 
@@ -116,7 +116,7 @@ def loss_forecast_breaches(closes: DataFrame) -> DataFrame:
 
 def fund_holding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst, median and best yearly return of holding each scheme for 1, 3 and 5 years, and how often it lost money."""
-    return write_table(holding_returns(nav_history_lazy(spark, data_dir)), f"{run_dir(spark, 'holding_returns')}/returns")
+    return write_table(holding_returns(history_by_scheme(spark, data_dir)), f"{run_dir(spark, 'holding_returns')}/returns")
 
 
 def fund_factor_risk(spark: SparkSession, data_dir: str) -> DataFrame:
