@@ -7,6 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from fundcast.kernels import boosting as kernel
 from fundcast.kernels.boosting import BoostParams, grow
 from fundcast.operators import boosting
 from fundcast.operators.features import FEATURE_ORDER, REGRESSOR_COLUMNS, feature_array, forecast_features
@@ -67,6 +68,20 @@ def test_only_the_smaller_node_of_a_pair_is_counted(rows):
     assert all(n <= counted[0][1] / 2 for _, n in counted[1:])
 
 
+def test_processes_that_share_a_task_grow_the_same_trees(rows, monkeypatch):
+    x, y, valid = rows
+    cuts = [np.unique(np.quantile(x[:, f], np.arange(1, 64) / 64)) for f in range(N)]
+    known = x, y, valid, np.arange(900, dtype=np.uint64), cuts, BoostParams(learning_rate=0.3, patience=7)
+    alone, errors = grow(*known, lambda a: a)
+    monkeypatch.setattr(kernel, "ROWS_PER_PROCESS", 300)
+    held = []
+    monkeypatch.setattr(kernel, "grow", lambda x, *more: held.append(len(x)) or grow(x, *more))
+    shared, shared_errors = kernel.grow_in_processes(*known)
+    assert held == [225]  # this process's share of the 900 rows
+    assert shared_errors == pytest.approx(errors) and (shared.feature == alone.feature).all()
+    assert shared.value == pytest.approx(alone.value)
+
+
 def test_tasks_that_share_the_rows_grow_the_same_trees(spark, rows, monkeypatch, scratch):
     x, y, valid = rows
     table = spark.createDataFrame([(i, a.tolist(), float(b), bool(v)) for i, (a, b, v) in enumerate(zip(x, y, valid))],
