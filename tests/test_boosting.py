@@ -68,6 +68,21 @@ def test_only_the_smaller_node_of_a_pair_is_counted(rows):
     assert all(n <= counted[0][1] / 2 for _, n in counted[1:])
 
 
+def test_one_pass_over_a_column_tells_sums_and_counts(rows, monkeypatch):
+    x, y, valid = rows
+    bins, used, node = np.minimum(np.abs(x.T * 3), 7).astype(np.uint8), np.flatnonzero(~valid), np.arange(900) % 4
+    weights, unit = kernel.packed(y, ~valid)
+    passes, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a: passes.append(1) or count(*a))
+    found = kernel.histograms(bins, np.array([0, 5]), used, node[used], weights[used], unit, 4, 8)
+    assert len(passes) == 2 and found.shape == (2, 2, 4, 8)
+    for i, column in enumerate((0, 5)):
+        for k in range(4):
+            here = [(node == k) & ~valid & (bins[column] == b) for b in range(8)]
+            assert found[1, i, k].tolist() == [h.sum() for h in here]
+            assert found[0, i, k] == pytest.approx([y[h].sum() for h in here], abs=1e-7)
+
+
 def test_processes_that_share_a_task_grow_the_same_trees(rows, monkeypatch):
     x, y, valid = rows
     cuts = [np.unique(np.quantile(x[:, f], np.arange(1, 64) / 64)) for f in range(N)]
