@@ -76,6 +76,20 @@ def test_regression_with_ar1_errors_recovers_coefficients():
     assert fit["phi"] == pytest.approx(0.6, abs=0.1)
 
 
+@pytest.mark.parametrize("trend", [False, True])
+def test_squares_left_for_many_phi_match_least_squares_for_each(trend, monkeypatch):
+    rng = np.random.default_rng(3)
+    X, t = np.cumsum(rng.normal(size=(60, 3)), axis=0) + 50.0, np.arange(1.0, 61.0)
+    X[:, 2] = 7.0  # vanishes where phi is 1
+    y, phis = X @ [0.5, 0.1, 0.2] + np.cumsum(rng.normal(size=60)), np.array([-3.0, 0.0, 0.9, 1.0, 1.1])
+    each = [A._profile(phi, y, X, t, trend)[0] for phi in phis]
+    assert A._squares_left(y, X, t, trend)(phis) == pytest.approx(each, rel=1e-9)
+    solved, profile = [], A._profile
+    monkeypatch.setattr(A, "_profile", lambda *a: solved.append(a[0]) or profile(*a))
+    A.fit_ar1_errors(y, X, trend)
+    assert len(solved) < 20
+
+
 def test_auto_arima_on_ar1_reverts_to_the_mean():
     rng = np.random.default_rng(5)
     x = np.zeros(400)
